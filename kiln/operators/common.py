@@ -52,13 +52,15 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                    partition_cols: Sequence[str] = (), buckets: int = 64,
-                   suffix: str = "_cum") -> DataFrame:
+                   suffix: str = "_cum", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add inclusive cumulative sums of ``sum_cols`` in ``order_col`` order.
 
     ``df`` should hold one row per (partition, value); rows that tie on the
-    value are summed in an arbitrary but consistent order, so callers
-    aggregate to distinct values first. The result keeps every input column
-    and adds ``<col><suffix>`` for each summed column.
+    value are summed in an arbitrary order unless ``tiebreak`` columns order
+    them, so callers either aggregate to distinct values first or give a
+    tie-break. Buckets depend on the value alone, so ties always share a
+    bucket. The result keeps every input column and adds ``<col><suffix>``
+    for each summed column.
     """
     parts = list(partition_cols)
     probs = [i / buckets for i in range(1, buckets)]
@@ -73,7 +75,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     offsets = totals.select(*parts, "_bucket", *[
         F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
     joined = bucketed.join(offsets, on=[*parts, "_bucket"], how="inner")
-    w_in = (Window.partitionBy(*parts, "_bucket").orderBy(order_col)
+    w_in = (Window.partitionBy(*parts, "_bucket").orderBy(order_col, *tiebreak)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined.select(*df.columns, *[
         (F.col(f"_off_{c}") + F.sum(c).over(w_in)).alias(f"{c}{suffix}") for c in sum_cols])
