@@ -244,3 +244,64 @@ def compare_demand_models(spark: SparkSession, root: str,
 
 def prediction_array(df: DataFrame) -> DataFrame:
     return df.withColumn("features", vector_to_array("features"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_DEMAND = """d AS (SELECT * FROM demand_daily
+           QUALIFY row_number() OVER (PARTITION BY series_id, date ORDER BY series_id) = 1)"""
+
+CALENDAR_SQL = f"""WITH {_DEMAND}
+SELECT series_id, date, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, CAST(month(date) AS INTEGER) AS month,
+       CAST(dayofyear(date) AS INTEGER) AS day_of_year, CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend,
+       CAST(date_diff('day', DATE '2023-01-01', date) AS INTEGER) AS days_since_start,
+       CAST((month(date) * 100 + day(date) BETWEEN 508 AND 514) OR (month(date) * 100 + day(date) BETWEEN 1120 AND 1127)
+            OR (month(date) * 100 + day(date) BETWEEN 1215 AND 1225) AS INTEGER) AS is_special_event
+FROM d"""
+
+SEASONAL_TERMS_SQL = f"""WITH {_DEMAND}
+SELECT series_id, date, [-20, -10, 0, 10, 30, 40, 15][isodow(date)] AS weekly_effect,
+       [-30, -15, 0, 5, 15, -10, -15, -5, 10, 15, 30, 50][month(date)] AS monthly_effect,
+       cos(2 * pi() * (dayofyear(date) - 15) / 365) AS yearly_cos
+FROM d"""
+
+SEASONAL_PROFILE_SQL = f"""WITH {_DEMAND}
+SELECT 'weekday' AS by, CAST(isodow(date) - 1 AS INTEGER) AS value, count(*) AS n, avg(units_sold) AS mean_units
+FROM d GROUP BY 2
+UNION ALL
+SELECT 'month', CAST(month(date) AS INTEGER), count(*), avg(units_sold) FROM d GROUP BY 2"""
+
+_LAGS = f"""{_DEMAND},
+f AS (SELECT *, date_diff('day', DATE '1970-01-01', date) AS dn,
+             min(date) OVER (PARTITION BY series_id) AS first_date FROM d),
+l AS (SELECT series_id, date, units_sold, temperature, has_campaign, campaign_spend, avg_catalog_price,
+             first(units_sold) OVER (PARTITION BY series_id ORDER BY dn RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS lag_1,
+             first(units_sold) OVER (PARTITION BY series_id ORDER BY dn RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING) AS lag_7,
+             CASE WHEN count(units_sold) OVER w7 = 7 THEN avg(units_sold) OVER w7 END AS rolling_7,
+             CASE WHEN count(units_sold) OVER w30 = 30 THEN avg(units_sold) OVER w30 END AS rolling_30,
+             first_date
+      FROM f
+      WINDOW w7 AS (PARTITION BY series_id ORDER BY dn RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING),
+             w30 AS (PARTITION BY series_id ORDER BY dn RANGE BETWEEN 30 PRECEDING AND 1 PRECEDING)),
+lagged AS (SELECT * EXCLUDE (first_date) FROM l WHERE date_diff('day', first_date, date) >= 30)"""
+
+LAG_FEATURES_SQL = f"WITH {_LAGS} SELECT * FROM lagged"
+
+HOLDOUT_SPLIT_SQL = f"""WITH {_LAGS}
+SELECT series_id, date,
+       CASE WHEN row_number() OVER (PARTITION BY series_id ORDER BY date DESC) <= 90 THEN 'test' ELSE 'train' END
+         AS split
+FROM lagged"""
+
+EXPANDING_FOLDS_SQL = f"""WITH {_LAGS},
+p AS (SELECT series_id, date, row_number() OVER (PARTITION BY series_id ORDER BY date) - 1 AS pos,
+             count(*) OVER (PARTITION BY series_id) AS n FROM lagged),
+m AS (SELECT *, n // 6 AS m FROM p WHERE n // 6 > 0),
+folds AS (SELECT m.*, f.fold, n - (5 - f.fold) * m AS ts FROM m, (SELECT range AS fold FROM range(5)) f)
+SELECT series_id, CAST(fold AS INTEGER) AS fold,
+       min(date) FILTER (WHERE pos < ts) AS train_start, max(date) FILTER (WHERE pos < ts) AS train_end,
+       min(date) FILTER (WHERE pos >= ts AND pos < ts + m) AS test_start,
+       max(date) FILTER (WHERE pos >= ts AND pos < ts + m) AS test_end,
+       CAST(count(*) FILTER (WHERE pos < ts) AS INTEGER) AS n_train,
+       CAST(count(*) FILTER (WHERE pos >= ts AND pos < ts + m) AS INTEGER) AS n_test
+FROM folds GROUP BY series_id, fold"""

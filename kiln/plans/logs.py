@@ -26,7 +26,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "prediction_log")
 
 
-def batch_predictions(spark: SparkSession, root: str, batch_id: str = "20240115_100000") -> DataFrame:
+def batch_predictions(spark: SparkSession, root: str, batch_id: str = "20240311_030023") -> DataFrame:
     """All log rows of one batch; an unknown batch gives no rows."""
     return pl.batch_rows(_log(spark, root), batch_id)
 
@@ -196,3 +196,149 @@ def performance_over_time(spark: SparkSession, root: str) -> DataFrame:
     return scored.groupBy(F.trunc(F.to_date(pl.TS), "month").alias("month"), "model_version").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
         F.avg(e).alias("bias"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return with their default parameters.
+
+_LATEST_OUTCOME = """
+latest AS (
+  SELECT prediction_id, observed_duration_minutes, observed_at, source
+  FROM (SELECT *, row_number() OVER (PARTITION BY prediction_id
+                  ORDER BY observed_at DESC, observed_duration_minutes DESC, source DESC) AS rn
+        FROM outcomes WHERE observed_duration_minutes IS NOT NULL AND NOT (lower(CAST(observed_duration_minutes AS VARCHAR)) = 'nan'))
+  WHERE rn = 1),
+scored AS (
+  SELECT l.id, l.batch_id, l.prediction_timestamp, l.model_version,
+         o.observed_duration_minutes AS y_true, l.predicted_duration_minutes AS y_pred,
+         o.observed_duration_minutes - l.predicted_duration_minutes AS error
+  FROM prediction_log l JOIN latest o ON o.prediction_id = l.id)"""
+
+BATCH_ROWS_SQL = "SELECT * FROM prediction_log WHERE batch_id = '20240311_030023'"
+
+RECENT_PREDICTIONS_SQL = """
+SELECT id, PULocationID, DOLocationID, trip_distance, predicted_duration_minutes, model_name,
+       model_version, model_stage, batch_id, prediction_timestamp
+FROM prediction_log
+WHERE prediction_timestamp >= TIMESTAMP '2024-03-01 00:00:00'
+  AND prediction_timestamp <= TIMESTAMP '2024-03-31 23:59:59.999999' AND model_version = '3'
+ORDER BY prediction_timestamp DESC, id LIMIT 1000"""
+
+HIGH_PREDICTIONS_VARIANCE_SQL = """
+WITH s AS (SELECT avg(predicted_duration_minutes) AS m, var_pop(predicted_duration_minutes) AS v
+           FROM prediction_log)
+SELECT id, batch_id, predicted_duration_minutes, trip_distance, PULocationID, DOLocationID,
+       round((predicted_duration_minutes - m) / m * 100, 2) AS deviation_pct
+FROM prediction_log, s WHERE predicted_duration_minutes > m + 3 * v"""
+
+HIGH_PREDICTIONS_STDDEV_SQL = """
+WITH s AS (SELECT avg(predicted_duration_minutes) AS m, stddev_pop(predicted_duration_minutes) AS v
+           FROM prediction_log)
+SELECT id, batch_id, predicted_duration_minutes, trip_distance, PULocationID, DOLocationID,
+       round((predicted_duration_minutes - m) / m * 100, 2) AS deviation_pct
+FROM prediction_log, s WHERE predicted_duration_minutes > m + 3 * v"""
+
+LATEST_BATCH_SQL = """
+SELECT * FROM prediction_log WHERE batch_id = (
+  SELECT batch_id FROM prediction_log ORDER BY prediction_timestamp DESC, batch_id DESC LIMIT 1)"""
+
+ATTACHED_OUTCOMES_SQL = "WITH " + _LATEST_OUTCOME + " SELECT * FROM scored"
+
+BATCH_SUMMARY_SQL = """
+SELECT batch_id, count(*) AS n, avg(predicted_duration_minutes) AS mean,
+       min(predicted_duration_minutes) AS min, max(predicted_duration_minutes) AS max,
+       max(predicted_duration_minutes) - min(predicted_duration_minutes) AS range,
+       stddev_pop(predicted_duration_minutes) AS std
+FROM prediction_log GROUP BY batch_id"""
+
+LOG_STATISTICS_SQL = """
+SELECT count(*) AS total_predictions, count(DISTINCT batch_id) AS total_batches,
+       list_sort(list_distinct(list(model_version))) AS versions,
+       avg(predicted_duration_minutes) AS mean_prediction
+FROM prediction_log"""
+
+DAILY_VOLUME_SQL = """
+SELECT CAST(prediction_timestamp AS DATE) AS day, count(*) AS total_predictions,
+       count(DISTINCT batch_id) AS total_batches
+FROM prediction_log GROUP BY 1 ORDER BY 1 DESC"""
+
+BAND_DISTRIBUTION_SQL = """
+WITH r AS (
+  SELECT CASE WHEN predicted_duration_minutes < 10 THEN '0-10 min'
+              WHEN predicted_duration_minutes < 20 THEN '10-20 min'
+              WHEN predicted_duration_minutes < 30 THEN '20-30 min' ELSE '30+ min' END AS band
+  FROM prediction_log WHERE prediction_timestamp >= TIMESTAMP '2024-12-25 00:00:00')
+SELECT band, count(*) AS n, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct FROM r GROUP BY band"""
+
+TOP_ROUTES_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, PULocationID, DOLocationID) AS rank,
+       PULocationID, DOLocationID, count(*) AS n
+FROM prediction_log GROUP BY PULocationID, DOLocationID QUALIFY rank <= 10"""
+
+VERSION_STATS_SQL = """
+WITH v AS (SELECT model_version, count(*) AS n, avg(predicted_duration_minutes) AS m,
+                  min(predicted_duration_minutes) AS lo, max(predicted_duration_minutes) AS hi
+           FROM prediction_log GROUP BY model_version)
+SELECT model_version, n, round(m, 2) AS mean_pred, round(lo, 2) AS min_pred, round(hi, 2) AS max_pred,
+       round(m - lag(m) OVER (ORDER BY model_version), 2) AS change_vs_previous
+FROM v"""
+
+DEDUPED_LOG_SQL = """
+SELECT min(id) AS id, PULocationID, DOLocationID, trip_distance, predicted_duration_minutes, model_name,
+       model_version, model_stage, batch_id, prediction_timestamp, run_id
+FROM prediction_log
+GROUP BY PULocationID, DOLocationID, trip_distance, predicted_duration_minutes, model_name,
+         model_version, model_stage, batch_id, prediction_timestamp, run_id"""
+
+MERGED_OUTCOMES_SQL = """
+WITH w AS (
+  SELECT prediction_id, observed_duration_minutes, observed_at, source,
+         row_number() OVER (PARTITION BY prediction_id
+                            ORDER BY observed_at DESC, observed_duration_minutes DESC, source DESC) AS rn
+  FROM outcomes WHERE observed_duration_minutes IS NOT NULL AND NOT (lower(CAST(observed_duration_minutes AS VARCHAR)) = 'nan'))
+SELECT prediction_id, observed_duration_minutes, observed_at, source,
+       prediction_id IN (SELECT id FROM prediction_log) AS known_prediction
+FROM w WHERE rn = 1"""
+
+LONG_TRIP_CONFUSION_SQL = "WITH " + _LATEST_OUTCOME + """,
+labelled AS (SELECT model_version, CAST(y_true > 30 AS INTEGER) AS actual,
+                    CAST(y_pred > 30 AS INTEGER) AS predicted FROM scored),
+grid AS (SELECT DISTINCT model_version, a.actual, p.predicted FROM labelled,
+         (VALUES (0), (1)) a(actual), (VALUES (0), (1)) p(predicted))
+SELECT g.model_version, g.actual, g.predicted, count(l.actual) AS n
+FROM grid g LEFT JOIN labelled l
+  ON l.model_version = g.model_version AND l.actual = g.actual AND l.predicted = g.predicted
+GROUP BY 1, 2, 3"""
+
+LONG_TRIP_SWEEP_SQL = "WITH " + _LATEST_OUTCOME + """,
+c AS (SELECT t.threshold,
+             count(*) FILTER (WHERE y_true > 30 AND y_pred >= t.threshold) AS tp,
+             count(*) FILTER (WHERE y_true <= 30 AND y_pred >= t.threshold) AS fp,
+             count(*) FILTER (WHERE y_true > 30 AND y_pred < t.threshold) AS fn,
+             count(*) FILTER (WHERE y_true <= 30 AND y_pred < t.threshold) AS tn
+      FROM scored, (VALUES (20.0), (30.0), (40.0)) t(threshold) GROUP BY t.threshold),
+s AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+                coalesce(tp / nullif(tp + fn, 0), 0) AS recall FROM c)
+SELECT CAST(threshold AS DOUBLE) AS threshold, tp, fp, fn, tn, precision, recall,
+       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM s"""
+
+LONG_TRIP_AUC_SQL = "WITH " + _LATEST_OUTCOME + """,
+c AS (SELECT model_version, y_pred, count(*) FILTER (WHERE y_true > 30) AS pos,
+             count(*) FILTER (WHERE y_true <= 30) AS neg FROM scored GROUP BY 1, 2),
+cum AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_version ORDER BY y_pred
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+        FROM c)
+SELECT model_version, sum(pos) AS n_pos, sum(neg) AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM cum GROUP BY model_version"""
+
+WITHIN_TOLERANCE_SQL = "WITH " + _LATEST_OUTCOME + """
+SELECT model_version, count(*) AS n, avg(CASE WHEN abs(error) <= 5 THEN 1.0 ELSE 0.0 END) AS within_5,
+       avg(CASE WHEN abs(error) <= 10 THEN 1.0 ELSE 0.0 END) AS within_10
+FROM scored GROUP BY model_version"""
+
+PERFORMANCE_BY_MONTH_SQL = "WITH " + _LATEST_OUTCOME + """
+SELECT CAST(date_trunc('month', prediction_timestamp) AS DATE) AS month, model_version, count(*) AS n,
+       avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+FROM scored GROUP BY 1, 2"""

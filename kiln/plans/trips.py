@@ -330,3 +330,159 @@ def score_prediction_batch(spark: SparkSession, root: str, year: int = 2024, mon
     log.info("batch %s: %s", batch_id, summary.asDict() if summary else None)
     log.info("log totals: %s", totals.asDict() if totals else None)
     return batch.select(*cols)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return with their default parameters.
+
+_DURATION = "date_diff('microsecond', lpep_pickup_datetime, lpep_dropoff_datetime) / 60000000.0"
+_CLEAN = f"""
+clean AS (
+  SELECT batch_month, trip_id, lpep_pickup_datetime, lpep_dropoff_datetime,
+         CAST(PULocationID AS VARCHAR) AS PULocationID, CAST(DOLocationID AS VARCHAR) AS DOLocationID,
+         CAST(PULocationID AS VARCHAR) || '_' || CAST(DOLocationID AS VARCHAR) AS PU_DO,
+         CASE WHEN (lower(CAST(trip_distance AS VARCHAR)) = 'nan') THEN NULL ELSE trip_distance END AS trip_distance,
+         {_DURATION} AS duration
+  FROM trips
+  WHERE lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL
+    AND {_DURATION} BETWEEN 1 AND 60)"""
+_ROUTE_FIT = """
+train AS (SELECT * FROM clean WHERE batch_month = '{m}' AND PU_DO IS NOT NULL AND trip_distance IS NOT NULL),
+routes AS (SELECT PU_DO, count(*) AS n, avg(trip_distance) AS mx, avg(duration) AS my FROM train GROUP BY PU_DO),
+overall AS (SELECT avg(t.trip_distance) AS mx_all, avg(t.duration) AS my_all,
+                   sum((t.trip_distance - r.mx) * (t.duration - r.my))
+                   / nullif(sum((t.trip_distance - r.mx) * (t.trip_distance - r.mx)), 0) AS slope
+            FROM train t JOIN routes r USING (PU_DO))"""
+
+
+def _nan(c):
+    return f"CASE WHEN (lower(CAST({c} AS VARCHAR)) = 'nan') THEN NULL ELSE {c} END AS {c}"
+
+
+MONTH_FILE_SQL = f"""
+SELECT trip_id, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, {_nan('RatecodeID')},
+       PULocationID, DOLocationID, passenger_count, {_nan('trip_distance')}, {_nan('fare_amount')},
+       {_nan('tip_amount')}, {_nan('total_amount')}, payment_type, {_nan('trip_type')}, batch_month
+FROM trips WHERE batch_month = '2024-01'"""
+
+CLEANED_MONTH_SQL = f"""WITH {_CLEAN}
+SELECT trip_id, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, PU_DO,
+       trip_distance, duration FROM clean WHERE batch_month = '2024-01'"""
+
+MONTH_SPLIT_SQL = f"""WITH {_CLEAN},
+sides AS (SELECT * FROM (VALUES ('train', '2024-01'), ('valid', '2024-02')) s(side, batch_month))
+SELECT s.side, s.batch_month, count(c.trip_id) AS n, min(c.lpep_pickup_datetime) AS first_pickup,
+       max(c.lpep_pickup_datetime) AS last_pickup
+FROM sides s LEFT JOIN clean c USING (batch_month) GROUP BY s.side, s.batch_month"""
+
+DURATION_FILTER_SQL = f"""
+SELECT batch_month, count(*) AS n_in,
+       count(*) FILTER (WHERE lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL
+                        AND {_DURATION} BETWEEN 1 AND 60) AS n_kept,
+       count(*) FILTER (WHERE lpep_pickup_datetime IS NULL OR lpep_dropoff_datetime IS NULL) AS n_null_time,
+       count(*) FILTER (WHERE {_DURATION} < 1) AS n_short,
+       count(*) FILTER (WHERE {_DURATION} > 60) AS n_long
+FROM trips GROUP BY batch_month"""
+
+_TRIP_COLUMNS = ["trip_id", "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag",
+                 "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "fare_amount",
+                 "tip_amount", "total_amount", "payment_type", "trip_type", "batch_month"]
+_FLOAT_COLUMNS = {"RatecodeID", "trip_distance", "fare_amount", "tip_amount", "total_amount", "trip_type"}
+_NAN_TEST = " OR (lower(CAST({c} AS VARCHAR)) = 'nan')"
+_NULL_CELLS = " + ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL{_NAN_TEST.format(c=c) if c in _FLOAT_COLUMNS else ''})"
+    for c in _TRIP_COLUMNS)
+
+QUALITY_GATE_SQL = f"""
+WITH m AS (SELECT count(*) AS rows, {_NULL_CELLS} AS null_cells
+           FROM trips WHERE batch_month = '2024-01'),
+p AS (SELECT rows, rows * 16 AS cells, null_cells,
+             CASE WHEN rows > 0 THEN null_cells * 100.0 / (rows * 16) END AS null_pct FROM m)
+SELECT rows, cells, null_cells, null_pct, rows < 1000 AS warn_rows, coalesce(null_pct > 10, false) AS warn_nulls,
+       NOT (rows < 1000) AND NOT coalesce(null_pct > 10, false) AS passed FROM p"""
+
+MONTHLY_DURATION_SQL = f"""WITH {_CLEAN}
+SELECT batch_month, count(*) AS n, avg(duration) AS mean_duration, median(duration) AS median_duration
+FROM clean GROUP BY batch_month"""
+
+DURATION_HISTOGRAM_SQL = f"""WITH {_CLEAN},
+r AS (SELECT min(duration) AS lo, max(duration) AS hi FROM clean),
+b AS (SELECT least(CAST(floor((duration - lo) / ((hi - lo) / 20)) AS INTEGER), 19) AS bin
+      FROM clean, r)
+SELECT g.bin, lo + g.bin * (hi - lo) / 20 AS lo,
+       CASE WHEN g.bin = 19 THEN hi ELSE lo + (g.bin + 1) * (hi - lo) / 20 END AS hi,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(20)) g, r"""
+
+_NUMERIC = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
+            "fare_amount", "tip_amount", "total_amount", "payment_type", "trip_type"]
+DESCRIBE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT CASE WHEN (lower(CAST(CAST({c} AS DOUBLE) AS VARCHAR)) = 'nan') THEN NULL ELSE CAST({c} AS DOUBLE) END AS v FROM trips)"""
+    for c in _NUMERIC)
+
+DISTINCT_TRIP_TYPE_SQL = "SELECT CAST(trip_type AS VARCHAR) AS value, count(*) AS n FROM trips GROUP BY 1"
+
+ROUTE_MODEL_SQL = f"WITH {_CLEAN}, " + _ROUTE_FIT.format(m="2024-01") + """
+SELECT PU_DO, n, mx AS mean_distance, my AS mean_duration, slope FROM routes, overall"""
+
+DAILY_ROUTE_ERROR_SQL = f"WITH {_CLEAN}, " + _ROUTE_FIT.format(m="2024-01") + """,
+test AS (SELECT c.*, coalesce(r.my, o.my_all) + coalesce(o.slope, 0) * (c.trip_distance - coalesce(r.mx, o.mx_all)) AS p
+         FROM clean c LEFT JOIN routes r USING (PU_DO), overall o
+         WHERE c.batch_month = '2024-02' AND c.trip_distance IS NOT NULL
+           AND c.PULocationID IS NOT NULL AND c.DOLocationID IS NOT NULL)
+SELECT CAST(lpep_pickup_datetime AS DATE) AS day, count(*) AS n, avg(abs(duration - p)) AS mae,
+       sqrt(avg((duration - p) * (duration - p))) AS rmse,
+       1 - avg((duration - p) * (duration - p)) / nullif(var_pop(duration), 0) AS r2,
+       100 * avg(CASE WHEN duration <> 0 THEN abs(duration - p) / abs(duration) END) AS mape,
+       count(*) FILTER (WHERE duration = 0) AS n_mape_skipped
+FROM test GROUP BY 1"""
+
+ROUTE_CATALOG_SQL = f"""WITH {_CLEAN},
+names AS (SELECT DISTINCT 'PU_DO=' || PU_DO AS feature, 'indicator' AS kind FROM clean
+          WHERE batch_month = '2024-01' AND PU_DO IS NOT NULL
+          UNION ALL SELECT 'trip_distance', 'numeric')
+SELECT CAST(row_number() OVER (ORDER BY feature) - 1 AS INTEGER) AS index, feature, kind FROM names"""
+
+QUALITY_TREND_SQL = """
+WITH months AS (SELECT printf('2024-%02d', m) AS month FROM range(1, 13) t(m)),
+agg AS (
+  SELECT batch_month AS month, count(*) AS rows,
+         avg(CASE WHEN trip_distance IS NULL OR (lower(CAST(trip_distance AS VARCHAR)) = 'nan') THEN 1.0 ELSE 0.0 END) AS null_distance_share,
+         avg(CASE WHEN PULocationID IS NULL OR DOLocationID IS NULL THEN 1.0 ELSE 0.0 END) AS null_zone_share,
+         avg(CASE WHEN (PULocationID IS NOT NULL AND PULocationID NOT BETWEEN 1 AND 265)
+                    OR (DOLocationID IS NOT NULL AND DOLocationID NOT BETWEEN 1 AND 265)
+                    OR (trip_distance IS NOT NULL AND NOT (lower(CAST(trip_distance AS VARCHAR)) = 'nan') AND NOT isinf(trip_distance)
+                        AND (trip_distance <= 0 OR trip_distance > 100)) THEN 1.0 ELSE 0.0 END) AS out_of_range_share
+  FROM trips GROUP BY batch_month),
+j AS (SELECT m.month, coalesce(a.rows, 0) AS rows, a.null_distance_share, a.null_zone_share, a.out_of_range_share
+      FROM months m LEFT JOIN agg a USING (month))
+SELECT month, rows, null_distance_share, null_zone_share, out_of_range_share,
+       CASE WHEN lag(rows) OVER (ORDER BY month) > 0
+            THEN 100.0 * (rows - lag(rows) OVER (ORDER BY month)) / lag(rows) OVER (ORDER BY month) END
+         AS volume_change_pct
+FROM j"""
+
+ROW_ERRORS_SQL = """
+SELECT trip_id, errors, len(errors) = 0 AS valid FROM (
+  SELECT trip_id, list_filter([
+    CASE WHEN PULocationID IS NULL THEN 'PULocationID missing' END,
+    CASE WHEN PULocationID NOT BETWEEN 1 AND 265 THEN 'PULocationID out of range' END,
+    CASE WHEN DOLocationID IS NULL THEN 'DOLocationID missing' END,
+    CASE WHEN DOLocationID NOT BETWEEN 1 AND 265 THEN 'DOLocationID out of range' END,
+    CASE WHEN trip_distance IS NULL OR (lower(CAST(trip_distance AS VARCHAR)) = 'nan') THEN 'trip_distance missing' END,
+    CASE WHEN NOT (lower(CAST(trip_distance AS VARCHAR)) = 'nan') AND (trip_distance <= 0 OR trip_distance > 100)
+         THEN 'trip_distance out of range' END], lambda x: x IS NOT NULL) AS errors
+  FROM trips)"""
+
+SCORED_BATCH_SQL = f"WITH {_CLEAN}, " + _ROUTE_FIT.format(m="2024-01") + """
+SELECT t.trip_id, t.PULocationID, t.DOLocationID, t.trip_distance,
+       coalesce(r.my, o.my_all) + coalesce(o.slope, 0) * (t.trip_distance - coalesce(r.mx, o.mx_all))
+         AS predicted_duration_minutes,
+       'trip-duration-route' AS model_name, '1' AS model_version, 'Production' AS model_stage,
+       '20240301_000000' AS batch_id, TIMESTAMP '2024-03-01 00:00:00' AS prediction_timestamp
+FROM trips t LEFT JOIN routes r ON r.PU_DO = CAST(t.PULocationID AS VARCHAR) || '_' || CAST(t.DOLocationID AS VARCHAR),
+     overall o
+WHERE t.batch_month = '2024-02' AND t.PULocationID IS NOT NULL AND t.DOLocationID IS NOT NULL
+  AND t.trip_distance IS NOT NULL AND NOT (lower(CAST(t.trip_distance AS VARCHAR)) = 'nan') AND NOT isinf(t.trip_distance)"""
