@@ -113,16 +113,17 @@ def rewrite_duplicated_batches(spark: SparkSession, log_path: str, staging: str
     number of batches rewritten.
     """
     log = spark.read.parquet(log_path)
-    affected = pl.duplicated_batches(log)
-    rows = log.join(affected, on="batch_id", how="left_semi")
-    fixed = pl.dedupe_log(rows)
     stage = staging or f"{new_output_dir(spark, 'log_repair')}/stage"
-    write_parquet(fixed.select(*pl.LOG_COLUMNS), stage, partition_by=["batch_id"])
-    staged = spark.read.parquet(stage)
-    n = staged.select("batch_id").distinct().count()
-    if n:
-        (staged.select(*[c for c in log.columns]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path))
+    write_parquet(pl.duplicated_batches(log), f"{stage}/batches")
+    affected = spark.read.parquet(f"{stage}/batches")
+    n = affected.count()
+    if n == 0:
+        return 0
+    fixed = pl.dedupe_log(log.join(affected, on="batch_id", how="left_semi"))
+    write_parquet(fixed.select(*pl.LOG_COLUMNS), f"{stage}/rows", partition_by=["batch_id"])
+    staged = spark.read.parquet(f"{stage}/rows")
+    (staged.select(*log.columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path))
     return n
 
 
