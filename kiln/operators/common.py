@@ -33,8 +33,11 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
 def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
     """Append the columns of a one-row frame (a global statistic) to every row.
 
-    An equi-join on a constant key against a broadcast one-row side: each
-    task reads the row once and no all-pairs product is planned.
+    Catalyst folds the constant key away and plans a broadcast nested-loop
+    join whose build side is exactly one row: the statistic is computed once,
+    shipped once to every task, and each input row meets that single row, so
+    the cost is linear in the input. (A scalar subquery per column would
+    recompute the statistic once per reference.)
     """
     return (df.withColumn("_one", F.lit(1))
             .join(bounded_broadcast(row.withColumn("_one", F.lit(1))), on="_one", how="inner")
@@ -51,7 +54,7 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
-                   partition_cols: Sequence[str] = (), buckets: int = 64,
+                   partition_cols: Sequence[str] = (), buckets: int | None = None,
                    suffix: str = "_cum", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add inclusive cumulative sums of ``sum_cols`` in ``order_col`` order.
 
@@ -60,9 +63,13 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     them, so callers either aggregate to distinct values first or give a
     tie-break. Buckets depend on the value alone, so ties always share a
     bucket. The result keeps every input column and adds ``<col><suffix>``
-    for each summed column.
+    for each summed column. The bucket count defaults to the session's
+    shuffle parallelism (at least 64), so it grows with the cluster.
     """
     parts = list(partition_cols)
+    if buckets is None:
+        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(64, shuffle)
     probs = [i / buckets for i in range(1, buckets)]
     edges = (df.groupBy(*parts) if parts else df.groupBy())
     edges = edges.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_edges"))
@@ -98,3 +105,38 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def zero_if_undefined(num: Column, den: Column) -> Column:
     """``num / den`` with 0/0 (and x/0) reported as 0, as classification reports do."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                    out: str = "quantiles") -> DataFrame:
+    """Exact quantiles with linear interpolation per group, without gathering a group.
+
+    The quantile q of n sorted values is read at 0-based position
+    ``h = (n - 1) q`` as ``v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
+    Values are reduced to counts per distinct value, cumulative counts come
+    from the bucketed running total, and each wanted position picks the one
+    distinct value whose cumulative range covers it. The positions table is
+    a few rows per group, so the pick is a join against a small side. Returns
+    ``by`` columns, ``n`` and an array ``out`` in the order of ``probs``;
+    nulls and NaN are ignored and groups without values are absent.
+    """
+    parts = list(by)
+    v = F.col(value).cast("double")
+    vals = df.where(v.isNotNull() & ~F.isnan(v)).select(*parts, v.alias("_v"))
+    counts = vals.groupBy(*parts, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_totals(counts, "_v", ["_c"], partition_cols=parts)
+    sizes = counts.groupBy(*parts).agg(F.sum("_c").alias("n"))
+    wanted = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(q)).alias("_q")) for i, q in enumerate(probs)])
+    pos = sizes.select(*parts, "n", F.inline(wanted)).withColumn("_h", (F.col("n") - 1) * F.col("_q"))
+    ranks = pos.select(*parts, "n", "_i", (F.col("_h") - F.floor("_h")).alias("_frac"),
+                       F.posexplode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_side", "_r"))
+    joined = (cum.join(ranks, on=parts, how="inner") if parts
+              else attach_row(cum, ranks.groupBy().agg(F.collect_list(F.struct(*ranks.columns)).alias("_rk")))
+              .select("*", F.inline("_rk")).drop("_rk"))
+    picked = joined.where((F.col("_c_cum") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_c_cum")))
+    per = picked.groupBy(*parts, "n", "_i", "_frac").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"))
+    q = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
+    return per.groupBy(*parts, "n").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct(F.col("_i"), q.alias("_x")))), lambda s: s["_x"]).alias(out))

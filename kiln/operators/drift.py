@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.common import attach_row, running_totals
+from kiln.operators.common import attach_row, exact_quantiles, running_totals
 
 REFERENCE, CURRENT = "reference", "current"
 # Shares below this are raised to it before the PSI logarithm.
@@ -152,8 +152,8 @@ def chi_square(long: DataFrame) -> DataFrame:
 def decile_edges(long: DataFrame, probs=tuple(i / 10 for i in range(1, 10))) -> DataFrame:
     """Per column, the reference percentiles (linear interpolation), duplicates removed."""
     ref = long.where(F.col("side") == REFERENCE)
-    return ref.groupBy("column").agg(
-        F.array_distinct(F.percentile("value", F.array(*[F.lit(p) for p in probs]))).alias("edges"))
+    return exact_quantiles(ref, "value", list(probs), by=["column"], out="_q").select(
+        "column", F.array_distinct("_q").alias("edges"))
 
 
 def binned_shares(long: DataFrame, edges: DataFrame) -> DataFrame:

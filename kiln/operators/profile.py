@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators.common import attach_row
+from kiln.operators.common import attach_row, exact_quantiles, stack_columns
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -55,23 +55,27 @@ def column_info(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
-    NaN is treated as missing. Quartiles are exact (``percentile`` with
-    linear interpolation), not the approximate ones of ``summary()``.
+    NaN is treated as missing. Moments come from one wide aggregate;
+    quartiles are exact (linear interpolation between order statistics) and
+    computed by the distributed ``exact_quantiles``, never by buffering a
+    column's values in one task, nor approximated as ``summary()`` does.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"),
                  F.stddev_samp(v).alias(f"_std{i}"), F.min(v).alias(f"_min{i}"),
-                 F.max(v).alias(f"_max{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}")]
+                 F.max(v).alias(f"_max{i}")]
     wide = df.agg(*aggs)
     fields = [(c, {"column": F.lit(c), "count": F.col(f"_n{i}"), "mean": F.col(f"_mean{i}"),
-                   "std": F.col(f"_std{i}"), "min": F.col(f"_min{i}"),
-                   "p25": F.col(f"_q{i}")[0], "p50": F.col(f"_q{i}")[1], "p75": F.col(f"_q{i}")[2],
-                   "max": F.col(f"_max{i}")})
+                   "std": F.col(f"_std{i}"), "min": F.col(f"_min{i}"), "max": F.col(f"_max{i}")})
               for i, c in enumerate(cols)]
-    return _reshape(wide, fields)
+    moments = _reshape(wide, fields)
+    long = stack_columns(df.select(*cols), cols, "column", "value")
+    quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column"], out="_q")
+    return (moments.join(quarts.drop("n"), on="column", how="left")
+            .select("column", "count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
+                    F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))
 
 
 def missingness(df: DataFrame, top: int | None = 10, nan_is_null: bool = False) -> DataFrame:
@@ -105,10 +109,10 @@ def quality_gate(df: DataFrame, min_rows: int = 1000, max_null_pct: float = 10.0
 
 
 def period_summary(df: DataFrame, period: str, col: str) -> DataFrame:
-    """Count, mean and exact median of ``col`` per period."""
-    return df.groupBy(period).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(col).alias(f"mean_{col}"),
-        F.median(col).alias(f"median_{col}"))
+    """Count, mean and exact median of ``col`` per period (distributed median)."""
+    base = df.groupBy(period).agg(F.count(F.lit(1)).alias("n"), F.avg(col).alias(f"mean_{col}"))
+    med = exact_quantiles(df, col, [0.5], by=[period], out="_m").select(period, F.col("_m")[0].alias(f"median_{col}"))
+    return base.join(med, on=period, how="left")
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], col: str, probs=(0.5, 0.9, 0.99),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kiln.functions.columns import month_bounds
 from kiln.operators import drift
 from kiln.operators import preparation as prep
-from kiln.operators.common import attach_row
+from kiln.operators.common import attach_row, exact_quantiles
 from kiln.operators.prediction_log import PRED, TS, attach_outcomes
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_month, read_table, write_parquet
@@ -86,8 +86,8 @@ def prediction_drift_by_day(spark: SparkSession, root: str, baseline=(2024, 1))
     later = log.where(F.col(TS) >= F.lit(end).cast("timestamp_ntz")).select(
         F.to_date(TS).alias("day"), F.col(PRED).alias("value"))
     ks = drift.ks_against_baseline(later, base, "day")
-    edges = base.agg(F.array_distinct(F.percentile("value", F.array(*[F.lit(i / 10) for i in range(1, 10)])))
-                     .alias("edges"))
+    edges = exact_quantiles(base, "value", [i / 10 for i in range(1, 10)], out="_q").select(
+        F.array_distinct("_q").alias("edges"))
     binned = attach_row(later, edges).withColumn("bin", F.size(F.filter("edges", lambda e: e < F.col("value"))))
     q = binned.groupBy("day", "bin").agg(F.count(F.lit(1)).alias("c"))
     q = q.withColumn("q", F.col("c") / F.sum("c").over(Window.partitionBy("day")))
@@ -107,14 +107,16 @@ def prediction_drift_by_day(spark: SparkSession, root: str, baseline=(2024, 1))
 
 def service_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per day and endpoint: calls, exact latency percentiles and 4xx and 5xx shares."""
-    calls = read_table(spark, root, "service_calls")
+    calls = read_table(spark, root, "service_calls").withColumn("day", F.to_date("ts"))
     s = F.col("status_code")
-    return calls.groupBy(F.to_date("ts").alias("day"), "endpoint").agg(
+    counts = calls.groupBy("day", "endpoint").agg(
         F.count(F.lit(1)).alias("n_calls"),
-        F.percentile("latency_ms", 0.5).alias("p50_latency_ms"),
-        F.percentile("latency_ms", 0.95).alias("p95_latency_ms"),
         F.avg(s.between(400, 499).cast("double")).alias("share_4xx"),
         F.avg(s.between(500, 599).cast("double")).alias("share_5xx"))
+    lat = exact_quantiles(calls, "latency_ms", [0.5, 0.95], by=["day", "endpoint"], out="_q")
+    return counts.join(lat.drop("n"), on=["day", "endpoint"], how="left").select(
+        "day", "endpoint", "n_calls", F.col("_q")[0].alias("p50_latency_ms"), F.col("_q")[1].alias("p95_latency_ms"),
+        "share_4xx", "share_5xx")
 
 
 def retrain_signals(spark: SparkSession, root: str, year: int = 2024, max_age_days: int = 90,

@@ -68,10 +68,10 @@ def prepare_trip_dataset(spark: SparkSession, root: str, year: int = 2024, month
     label = month_label(year, month)
     write_manifest(manifest(stored, "batch_month", label), f"{out}/manifest/{label}")
     write_csv(stored, f"{out}/csv/{label}")
-    stats = stored.agg(F.count(F.lit(1)).alias("n"), F.avg("duration").alias("mean"),
-                       F.median("duration").alias("median")).first()
-    log.info("prepared %s: %s rows, mean %.3f, median %.3f min", label, stats["n"],
-             stats["mean"] or float("nan"), stats["median"] or float("nan"))
+    stats = profile.period_summary(stored.withColumn("_all", F.lit(label)), "_all", "duration").first()
+    if stats is not None:
+        log.info("prepared %s: %s rows, mean %.3f, median %.3f min", label, stats["n"],
+                 stats["mean_duration"], stats["median_duration"])
     return stored
 
 
@@ -107,9 +107,7 @@ def trip_quality_gate(spark: SparkSession, root: str, year: int = 2024, month: i
 
 def monthly_duration_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file: count, mean and exact median of cleaned durations."""
-    return cleaned_all(spark, root).groupBy("batch_month").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("duration").alias("mean_duration"),
-        F.median("duration").alias("median_duration"))
+    return profile.period_summary(cleaned_all(spark, root), "batch_month", "duration")
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
