@@ -15,6 +15,7 @@ from kiln.operators.metrics import (
     threshold_sweep,
     within_tolerance,
 )
+from kiln.operators.common import exact_quantiles
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table, write_parquet
 
@@ -199,6 +200,23 @@ def performance_over_time(spark: SparkSession, root: str) -> DataFrame:
         F.avg(e).alias("bias"))
 
 
+def outcome_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per outcome source: hours from prediction to observation (count, median, 90th percentile, max).
+
+    Every outcome row of a logged prediction counts, corrections included,
+    so the figures size how long error monitoring must wait for labels.
+    Quantiles are exact and distributed.
+    """
+    log = _log(spark, root).select(F.col("id").alias("prediction_id"), pl.TS).dropDuplicates(["prediction_id"])
+    rows = read_table(spark, root, "outcomes").join(log, on="prediction_id", how="inner")
+    hours = F.timestamp_diff("MICROSECOND", F.col(pl.TS), F.col("observed_at")) / F.lit(3_600_000_000.0)
+    timed = rows.select("source", hours.alias("hours"))
+    base = timed.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.max("hours").alias("max_hours"))
+    q = exact_quantiles(timed, "hours", [0.5, 0.9], by=["source"], out="_q").drop("n")
+    return base.join(q, on="source", how="left").select(
+        "source", "n", F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours"), "max_hours")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return with their default parameters.
 
@@ -343,3 +361,11 @@ PERFORMANCE_BY_MONTH_SQL = "WITH " + _LATEST_OUTCOME + """
 SELECT CAST(date_trunc('month', prediction_timestamp) AS DATE) AS month, model_version, count(*) AS n,
        avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
 FROM scored GROUP BY 1, 2"""
+
+OUTCOME_LATENCY_SQL = """
+WITH l AS (SELECT id, any_value(prediction_timestamp) AS prediction_timestamp FROM prediction_log GROUP BY id),
+t AS (SELECT o.source, date_diff('microsecond', l.prediction_timestamp, o.observed_at) / 3600000000.0 AS hours
+      FROM outcomes o JOIN l ON l.id = o.prediction_id)
+SELECT source, count(*) AS n, quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours,
+       max(hours) AS max_hours
+FROM t GROUP BY source"""
