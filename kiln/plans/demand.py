@@ -305,3 +305,22 @@ SELECT series_id, CAST(fold AS INTEGER) AS fold,
        CAST(count(*) FILTER (WHERE pos < ts) AS INTEGER) AS n_train,
        CAST(count(*) FILTER (WHERE pos >= ts AND pos < ts + m) AS INTEGER) AS n_test
 FROM folds GROUP BY series_id, fold"""
+
+CORRELATIONS_SQL = f"""WITH {_LAGS},
+x AS (SELECT units_sold, temperature, has_campaign, campaign_spend, avg_catalog_price,
+             isodow(date) - 1 AS day_of_week, month(date) AS month, CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend,
+             CAST((month(date) * 100 + day(date) BETWEEN 508 AND 514) OR (month(date) * 100 + day(date) BETWEEN 1120 AND 1127)
+                  OR (month(date) * 100 + day(date) BETWEEN 1215 AND 1225) AS INTEGER) AS is_special_event,
+             date_diff('day', DATE '2023-01-01', date) AS days_since_start, lag_1, lag_7, rolling_7, rolling_30
+      FROM lagged),
+long AS (SELECT units_sold, feature, CAST(v AS DOUBLE) AS v FROM x
+         UNPIVOT INCLUDE NULLS (v FOR feature IN (temperature, has_campaign, campaign_spend, avg_catalog_price,
+                                                  day_of_week, month, is_weekend, is_special_event, days_since_start,
+                                                  lag_1, lag_7, rolling_7, rolling_30)))
+SELECT feature, count(*) FILTER (WHERE v IS NOT NULL AND units_sold IS NOT NULL) AS n_pairs,
+       CASE WHEN count(*) FILTER (WHERE v IS NOT NULL AND units_sold IS NOT NULL) >= 2
+             AND stddev_pop(v) FILTER (WHERE units_sold IS NOT NULL) > 0
+             AND stddev_pop(units_sold) FILTER (WHERE v IS NOT NULL) > 0
+            THEN covar_pop(units_sold, v) / (stddev_pop(v) FILTER (WHERE units_sold IS NOT NULL)
+                                            * stddev_pop(units_sold) FILTER (WHERE v IS NOT NULL)) END AS corr
+FROM long GROUP BY feature"""

@@ -369,3 +369,20 @@ t AS (SELECT o.source, date_diff('microsecond', l.prediction_timestamp, o.observ
 SELECT source, count(*) AS n, quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours,
        max(hours) AS max_hours
 FROM t GROUP BY source"""
+
+LONG_TRIP_REPORT_SQL = "WITH " + _LATEST_OUTCOME + """,
+c AS (SELECT count(*) FILTER (WHERE y_true > 30 AND y_pred > 30) AS tp,
+             count(*) FILTER (WHERE y_true <= 30 AND y_pred > 30) AS fp,
+             count(*) FILTER (WHERE y_true > 30 AND y_pred <= 30) AS fn,
+             count(*) FILTER (WHERE y_true <= 30 AND y_pred <= 30) AS tn FROM scored),
+k AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
+             tp + fn AS s1, tn + fp AS s0, tp + fp + fn + tn AS n FROM c),
+f AS (SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0,
+             coalesce((tp + tn) / nullif(n, 0), 0) AS acc,
+             coalesce(s0 / nullif(n, 0), 0) AS w0, coalesce(s1 / nullif(n, 0), 0) AS w1 FROM k)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', acc, acc, acc, n FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT 'weighted avg', p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f0 * w0 + f1 * w1, n FROM f"""

@@ -194,3 +194,63 @@ SELECT CAST(ts AS DATE) AS day, endpoint, count(*) AS n_calls,
        avg(CASE WHEN status_code BETWEEN 400 AND 499 THEN 1.0 ELSE 0.0 END) AS share_4xx,
        avg(CASE WHEN status_code BETWEEN 500 AND 599 THEN 1.0 ELSE 0.0 END) AS share_5xx
 FROM service_calls GROUP BY 1, 2"""
+
+_NAN = "(lower(CAST({c} AS VARCHAR)) = 'nan')"
+_PAIR = """
+pair AS (SELECT CASE WHEN batch_month = '2024-01' THEN 'reference' ELSE 'current' END AS side,
+                CASE WHEN {nan} THEN NULL ELSE trip_distance END AS trip_distance,
+                date_diff('microsecond', lpep_pickup_datetime, lpep_dropoff_datetime) / 60000000.0 AS duration,
+                CAST(PULocationID AS DOUBLE) AS PULocationID, CAST(DOLocationID AS DOUBLE) AS DOLocationID
+         FROM trips
+         WHERE batch_month IN ('2024-01', '2024-07') AND lpep_pickup_datetime IS NOT NULL
+           AND lpep_dropoff_datetime IS NOT NULL
+           AND date_diff('microsecond', lpep_pickup_datetime, lpep_dropoff_datetime) / 60000000.0 BETWEEN 1 AND 60),
+long AS (SELECT side, "column", value FROM pair
+         UNPIVOT (value FOR "column" IN (trip_distance, duration, PULocationID, DOLocationID))
+         WHERE value IS NOT NULL)""".format(nan=_NAN.format(c="trip_distance"))
+
+KS_SQL = f"""WITH {_PAIR},
+c AS (SELECT "column", value, count(*) FILTER (WHERE side = 'reference') AS cr,
+             count(*) FILTER (WHERE side = 'current') AS cc FROM long GROUP BY 1, 2),
+cum AS (SELECT "column", sum(cr) OVER w / sum(cr) OVER t AS fr, sum(cc) OVER w / sum(cc) OVER t AS fc,
+               sum(cr) OVER t AS n_ref, sum(cc) OVER t AS n_cur
+        FROM c WINDOW w AS (PARTITION BY "column" ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                      t AS (PARTITION BY "column")),
+d AS (SELECT "column", CAST(max(n_ref) AS BIGINT) AS n_ref, CAST(max(n_cur) AS BIGINT) AS n_cur,
+             max(abs(fr - fc)) AS statistic FROM cum GROUP BY 1),
+l AS (SELECT *, statistic * sqrt(n_ref * n_cur / (n_ref + n_cur)) AS lam FROM d),
+p AS (SELECT "column", 2 * sum(CASE WHEN j % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * j * j * lam * lam)) AS s
+      FROM l, range(1, 101) r(j) GROUP BY 1)
+SELECT l."column", n_ref, n_cur, statistic,
+       CASE WHEN lam < 0.2 THEN 1.0 ELSE least(greatest(s, 0), 1) END AS p_value,
+       CASE WHEN lam < 0.2 THEN 1.0 ELSE least(greatest(s, 0), 1) END < 0.05 AS drift
+FROM l JOIN p USING ("column")"""
+
+_SHARES = f"""WITH {_PAIR},
+num AS (SELECT * FROM long WHERE "column" IN ('trip_distance', 'duration')),
+e AS (SELECT "column", list_distinct(quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS edges
+      FROM num WHERE side = 'reference' GROUP BY 1),
+binned AS (SELECT n."column", n.side, len(list_filter(e.edges, lambda x: x < n.value)) AS bin
+           FROM num n JOIN e USING ("column")),
+grid AS (SELECT "column", b AS bin, len(edges) + 1 AS bins FROM e, range(0, 10) r(b) WHERE b <= len(edges)),
+cnt AS (SELECT "column", bin, count(*) FILTER (WHERE side = 'reference') AS cr,
+               count(*) FILTER (WHERE side = 'current') AS cc FROM binned GROUP BY 1, 2),
+shares AS (SELECT g."column", g.bin, g.bins, coalesce(c.cr, 0) / sum(coalesce(c.cr, 0)) OVER (PARTITION BY g."column") AS p,
+                  coalesce(c.cc, 0) / sum(coalesce(c.cc, 0)) OVER (PARTITION BY g."column") AS q
+           FROM grid g LEFT JOIN cnt c USING ("column", bin))"""
+
+PSI_SQL = _SHARES + """
+SELECT "column", CAST(max(bins) AS INTEGER) AS bins,
+       sum((greatest(q, 1e-4) - greatest(p, 1e-4)) * ln(greatest(q, 1e-4) / greatest(p, 1e-4))) AS psi
+FROM shares GROUP BY 1"""
+
+_KL = "CASE WHEN {a} > 0 THEN {a} * log2({a} / ((p + q) / 2)) ELSE 0 END"
+JS_SQL = _SHARES + f""",
+zones AS (SELECT "column", CAST(value AS BIGINT) AS v, count(*) FILTER (WHERE side = 'reference') AS cr,
+                 count(*) FILTER (WHERE side = 'current') AS cc
+          FROM long WHERE "column" IN ('PULocationID', 'DOLocationID') GROUP BY 1, 2),
+zshares AS (SELECT "column", cr / sum(cr) OVER (PARTITION BY "column") AS p,
+                   cc / sum(cc) OVER (PARTITION BY "column") AS q FROM zones)
+SELECT "column", sum({_KL.format(a='p')} + {_KL.format(a='q')}) / 2 AS js FROM shares GROUP BY 1
+UNION ALL
+SELECT "column", sum({_KL.format(a='p')} + {_KL.format(a='q')}) / 2 FROM zshares GROUP BY 1"""

@@ -142,3 +142,14 @@ FROM registry_events WHERE action = 'register'"""
 ALIASES_SQL = """
 SELECT name, alias, version, seq, ts AS set_at FROM registry_events WHERE action = 'alias'
 QUALIFY row_number() OVER (PARTITION BY name, alias ORDER BY seq DESC) = 1"""
+
+RUN_ENTRIES_SQL = f"""WITH {_RUNS},
+t AS (SELECT * FROM r WHERE experiment = 'trip-duration-training')
+SELECT run_id, 'param' AS kind, e.key AS name, e.value AS value, CAST(NULL AS DOUBLE) AS value_num
+FROM t, unnest(map_entries(params)) u(e)
+UNION ALL
+SELECT run_id, 'metric', e.key, CAST(NULL AS VARCHAR), e.value FROM t, unnest(map_entries(metrics)) u(e)
+UNION ALL
+SELECT run_id, 'tag', e.key, e.value, CAST(NULL AS DOUBLE) FROM t, unnest(map_entries(tags)) u(e)
+UNION ALL
+SELECT run_id, 'artifact', a, CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE) FROM t, unnest(artifacts) u(a)"""

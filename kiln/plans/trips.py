@@ -484,3 +484,9 @@ FROM trips t LEFT JOIN routes r ON r.PU_DO = CAST(t.PULocationID AS VARCHAR) ||
      overall o
 WHERE t.batch_month = '2024-02' AND t.PULocationID IS NOT NULL AND t.DOLocationID IS NOT NULL
   AND t.trip_distance IS NOT NULL AND NOT (lower(CAST(t.trip_distance AS VARCHAR)) = 'nan') AND NOT isinf(t.trip_distance)"""
+
+COLUMN_INFO_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column, '{t}' AS data_type, count({c}) AS non_null, count(*) AS rows "
+    f"FROM trips" for i, (c, t) in enumerate(zip(_TRIP_COLUMNS, [
+        "bigint", "int", "timestamp_ntz", "timestamp_ntz", "string", "double", "int", "int", "int", "double",
+        "double", "double", "double", "int", "double", "string"])))
