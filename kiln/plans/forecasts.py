@@ -42,3 +42,18 @@ SELECT payload_id, station, fetched_at,
             THEN TRY_CAST(json_extract_string(payload, '$.hourly.temperature_2m[0]') AS DOUBLE) END
          AS first_temperature
 FROM forecast_payloads"""
+
+HOURLY_PROFILE_SQL = """
+WITH p AS (SELECT station, payload FROM forecast_payloads
+           WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+pairs AS (SELECT station,
+                 json_extract_string(payload, '$.hourly.time[' || i || ']') AS t,
+                 TRY_CAST(json_extract_string(payload, '$.hourly.temperature_2m[' || i || ']') AS DOUBLE) AS v
+          FROM p, range(0, CAST(greatest(coalesce(json_array_length(payload, '$.hourly.time'), 0),
+                                         coalesce(json_array_length(payload, '$.hourly.temperature_2m'), 0))
+                                AS BIGINT)) r(i))
+SELECT station, TRY_CAST(substr(t, 12, 2) AS INTEGER) AS hour, count(*) AS n, avg(v) AS mean_temperature
+FROM pairs
+WHERE t IS NOT NULL AND v IS NOT NULL AND NOT isinf(v) AND lower(CAST(v AS VARCHAR)) <> 'nan'
+  AND TRY_CAST(substr(t, 12, 2) AS INTEGER) IS NOT NULL
+GROUP BY 1, 2"""

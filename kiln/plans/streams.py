@@ -38,3 +38,16 @@ def score_new_files(spark: SparkSession, root: str, landing: str, train=(2024, 1
     model = route_model_of_month(spark, root, *train)
     schema = spark.read.parquet(f"{root.rstrip('/')}/trips.parquet").schema
     return score_landed_files(spark, landing, model, train, f"{out}/log", f"{out}/checkpoint", schema)
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the final
+# result the log monitor reaches once every available row has been processed.
+
+BAND_MIX_SQL = """
+WITH b AS (SELECT date_trunc('day', prediction_timestamp) AS window_start,
+                  CASE WHEN predicted_duration_minutes < 10 THEN '0-10 min'
+                       WHEN predicted_duration_minutes < 20 THEN '10-20 min'
+                       WHEN predicted_duration_minutes < 30 THEN '20-30 min' ELSE '30+ min' END AS band
+           FROM prediction_log)
+SELECT window_start, band, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY window_start) AS share
+FROM b GROUP BY 1, 2"""

@@ -490,3 +490,34 @@ COLUMN_INFO_SQL = " UNION ALL ".join(
     f"FROM trips" for i, (c, t) in enumerate(zip(_TRIP_COLUMNS, [
         "bigint", "int", "timestamp_ntz", "timestamp_ntz", "string", "double", "int", "int", "int", "double",
         "double", "double", "double", "int", "double", "string"])))
+
+
+def _backtest_month(m: int) -> str:
+    train, test = month_label(2024, m), month_label(*next_month(2024, m))
+    return f"""
+SELECT '{train}' AS train_month, '{test}' AS test_month,
+       (SELECT count(*) FROM clean WHERE batch_month = '{train}' AND PU_DO IS NOT NULL AND trip_distance IS NOT NULL)
+         AS n_train,
+       count(c.trip_id) AS n_test, count(c.trip_id) FILTER (WHERE r.mx IS NULL) AS n_unseen,
+       (SELECT slope FROM ov{m}) AS slope,
+       avg(abs(c.duration - p)) AS mae, sqrt(avg((c.duration - p) * (c.duration - p))) AS rmse,
+       1 - avg((c.duration - p) * (c.duration - p)) / nullif(var_pop(c.duration), 0) AS r2
+FROM (SELECT c.*, r.mx, coalesce(r.my, o.my_all) + coalesce(o.slope, 0) * (c.trip_distance - coalesce(r.mx, o.mx_all)) AS p
+      FROM clean c LEFT JOIN rt{m} r USING (PU_DO), ov{m} o
+      WHERE c.batch_month = '{test}' AND c.PU_DO IS NOT NULL AND c.trip_distance IS NOT NULL) c
+LEFT JOIN rt{m} r USING (PU_DO)"""
+
+
+def _backtest_fit(m: int) -> str:
+    train = month_label(2024, m)
+    return f"""
+tr{m} AS (SELECT * FROM clean WHERE batch_month = '{train}' AND PU_DO IS NOT NULL AND trip_distance IS NOT NULL),
+rt{m} AS (SELECT PU_DO, avg(trip_distance) AS mx, avg(duration) AS my FROM tr{m} GROUP BY PU_DO),
+ov{m} AS (SELECT avg(t.trip_distance) AS mx_all, avg(t.duration) AS my_all,
+                 sum((t.trip_distance - r.mx) * (t.duration - r.my))
+                 / nullif(sum((t.trip_distance - r.mx) * (t.trip_distance - r.mx)), 0) AS slope
+          FROM tr{m} t JOIN rt{m} r USING (PU_DO))"""
+
+
+BACKTEST_SQL = ("WITH " + _CLEAN + "," + ",".join(_backtest_fit(m) for m in range(1, 12))
+                + " UNION ALL ".join(_backtest_month(m) for m in range(1, 12)))
