@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kiln.operators import prediction_log as pl
@@ -128,27 +129,57 @@ def rewrite_duplicated_batches(spark: SparkSession, log_path: str, staging: str
     return n
 
 
+def merge_outcome_slice(spark: SparkSession, table: str, arriving: DataFrame, staging: str,
+                        block: int = 1_000_000) -> None:
+    """Upsert one arriving slice of outcomes into the label table at ``table``.
+
+    The table is partitioned by ``id_block = prediction_id div block``.
+    Prediction ids grow with time and outcomes refer to recent predictions,
+    so a slice touches few blocks: only those are read (a semi-join on the
+    partition column lets dynamic partition pruning skip the rest), merged,
+    written to ``staging`` and copied over their own partitions with dynamic
+    partition overwrite. Merging the same slice again leaves the table as it
+    was, because the reduction is idempotent.
+    """
+    reduced = pl.latest_outcomes(arriving).withColumn(
+        "id_block", F.floor(F.col("prediction_id") / F.lit(block)).cast("long"))
+    write_parquet(reduced, f"{staging}/slice")
+    incoming = spark.read.parquet(f"{staging}/slice")
+    try:
+        stored = spark.read.parquet(table)
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        write_parquet(incoming, table, partition_by=["id_block"])
+        return
+    touched = incoming.select("id_block").distinct()
+    current = stored.join(touched, on="id_block", how="left_semi")
+    merged = pl.merge_outcomes(current.drop("id_block"), incoming.drop("id_block")).withColumn(
+        "id_block", F.floor(F.col("prediction_id") / F.lit(block)).cast("long"))
+    write_parquet(merged, f"{staging}/merged", partition_by=["id_block"])
+    write_parquet(spark.read.parquet(f"{staging}/merged"), table, partition_by=["id_block"])
+
+
 def merge_outcomes(spark: SparkSession, root: str, output: str | None = None,
                    slice_by: str = "month") -> DataFrame:
     """Upsert outcomes slice by slice into a label table, one current value per prediction.
 
-    Outcomes are taken in arrival slices (calendar months of ``observed_at``);
-    each slice is merged into the stored table, which is written as a new
-    version each time, so a failed merge never leaves a half-written table and
-    re-merging a slice leaves the result unchanged.
+    Outcomes are taken in arrival slices (calendar months of ``observed_at``)
+    and each is merged into the stored table by ``merge_outcome_slice``.
+    Returns the final table with a flag telling whether the prediction id is
+    in the log.
     """
     outcomes = read_table(spark, root, "outcomes")
     out = output or new_output_dir(spark, "labels")
+    table = f"{out}/table"
     slices = [r[0] for r in outcomes.select(F.date_trunc(slice_by, "observed_at").alias("s"))
               .distinct().orderBy("s").collect()]
-    current = None
     for i, start in enumerate(slices):
         arriving = outcomes.where(F.date_trunc(slice_by, "observed_at") == F.lit(start))
-        merged = pl.merge_outcomes(current, arriving)
-        path = f"{out}/v{i:04d}"
-        write_parquet(merged, path)
-        current = spark.read.parquet(path)
-    if current is None:
+        merge_outcome_slice(spark, table, arriving, f"{out}/staging/{i:04d}")
+    if slices:
+        current = spark.read.parquet(table).drop("id_block")
+    else:
         current = pl.merge_outcomes(None, outcomes)
     log_ids = _log(spark, root).select(F.col("id").alias("prediction_id")).distinct()
     known = log_ids.withColumn("known_prediction", F.lit(True))

@@ -85,3 +85,15 @@ def test_manifest_ignores_layout_and_sees_changes(spark):
     x = spark.createDataFrame([(None, 1)], "p int, q int")
     y = spark.createDataFrame([(1, None)], "p int, q int")
     assert manifest(x).first()["content_hash"] != manifest(y).first()["content_hash"]
+
+
+def test_stored_merge_rewrites_only_touched_blocks_and_is_idempotent(spark):
+    from kiln.plans.logs import merge_outcome_slice
+    out = new_output_dir(spark, "label_merge_test")
+    first = [(1, 10.0, dt.datetime(2024, 1, 1), "meter"), (2_000_001, 20.0, dt.datetime(2024, 1, 1), "app")]
+    later = [(1, 12.0, dt.datetime(2024, 1, 5), "app"), (1, None, dt.datetime(2024, 1, 9), "app")]
+    merge_outcome_slice(spark, f"{out}/t", spark.createDataFrame(first, OUT_SCHEMA), f"{out}/s0")
+    merge_outcome_slice(spark, f"{out}/t", spark.createDataFrame(later, OUT_SCHEMA), f"{out}/s1")
+    merge_outcome_slice(spark, f"{out}/t", spark.createDataFrame(later, OUT_SCHEMA), f"{out}/s2")
+    got = {r["prediction_id"]: r["observed_duration_minutes"] for r in spark.read.parquet(f"{out}/t").collect()}
+    assert got == {1: 12.0, 2_000_001: 20.0}
