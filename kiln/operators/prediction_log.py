@@ -47,8 +47,9 @@ def recent_predictions(log: DataFrame, start: dt.datetime | None = None, end: dt
 def high_predictions(log: DataFrame, k: float = 3.0, spread: str = "variance") -> DataFrame:
     """Rows whose prediction exceeds ``mean + k * spread``, with the deviation in percent.
 
-    ``spread`` is the population ``variance`` (the default, as the original
-    report used) or the population ``stddev``. The statistics are one global
+    ``spread`` is the population ``variance`` (the default: the long-standing
+    report compares with three variances, not deviations) or the population
+    ``stddev``. The statistics are one global
     aggregate joined back as a single broadcast row.
     """
     stat = F.var_pop(PRED) if spread == "variance" else F.stddev_pop(PRED)
