@@ -146,14 +146,16 @@ def dataset_manifest(spark: SparkSession, root: str, year: int = 2024, month: in
 def validate_trip_rows(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Row-level validation of scoring inputs; valid and rejected rows are written apart.
 
-    Returns one row per input row: trip id, failed rules in order, validity.
+    One pass writes every row with its errors, partitioned by the verdict, so
+    ``valid=true`` and ``valid=false`` are the two tables and the rules run
+    once. Returns one row per input row: trip id, failed rules in order,
+    validity.
     """
     trips = read_table(spark, root, "trips", keep_nan=True)
     out = output or new_output_dir(spark, "validated_trips")
-    checked = trips.withColumn("errors", row_errors(trips))
-    write_parquet(checked.where(F.size("errors") == 0).drop("errors"), f"{out}/valid")
-    write_parquet(checked.where(F.size("errors") > 0), f"{out}/rejected")
-    return validate_rows(trips)
+    checked = trips.withColumn("errors", row_errors(trips)).withColumn("valid", F.size("errors") == 0)
+    write_parquet(checked, f"{out}/rows", partition_by=["valid"])
+    return spark.read.parquet(f"{out}/rows").select("trip_id", "errors", F.col("valid").cast("boolean").alias("valid"))
 
 
 def route_training(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
