@@ -26,7 +26,7 @@ def score_requests(spark: SparkSession, root: str, model: RouteModel, model_name
     fixed = RouteModel(routes=model.routes.cache(), overall=model.overall.cache())
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        checked = val.validate_requests(batch)
+        checked = val.validate_requests(batch).cache()
         accepted = checked.where("accepted").select("request_id")
         trips = val.parse_requests(batch).join(accepted, on="request_id", how="left_semi")
         keyed = trips.withColumn("PU_DO", cross_key("PULocationID", "DOLocationID"))
@@ -38,6 +38,7 @@ def score_requests(spark: SparkSession, root: str, model: RouteModel, model_name
         write_epoch(val.nest_responses(scored, accepted, model_name, model_version), f"{output}/responses", epoch_id)
         write_epoch(checked.where(~F.col("accepted")), f"{output}/rejected", epoch_id)
         scored.unpersist()
+        checked.unpersist()
 
     run_available(table_stream(spark, root, "trip_requests").writeStream.foreachBatch(handle), checkpoint)
     return spark.read.parquet(f"{output}/trips").drop("epoch")
