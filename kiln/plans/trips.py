@@ -138,9 +138,20 @@ def distinct_trip_types(spark: SparkSession, root: str, col: str = "trip_type")
     return profile.distinct_values(read_table(spark, root, "trips", keep_nan=True), col)
 
 
-def dataset_manifest(spark: SparkSession, root: str, year: int = 2024, month: int = 1) -> DataFrame:
-    """Data version of one monthly file: rows, columns and a layout-independent hash."""
-    return manifest(trips_of_month(spark, root, year, month), "batch_month", month_label(year, month))
+def dataset_manifest(spark: SparkSession, root: str, year: int = 2024, month: int = 1,
+                     output: str | None = None) -> DataFrame:
+    """Data version of one monthly file: rows, columns and a layout-independent hash.
+
+    The manifest is stored as JSON under ``output`` (``manifest/YYYY-MM``),
+    the same layout ``prepare_trip_dataset`` uses beside the cleaned table,
+    and the stored row is returned.
+    """
+    label = month_label(year, month)
+    out = output or new_output_dir(spark, "manifests")
+    path = f"{out}/manifest/{label}"
+    write_manifest(manifest(trips_of_month(spark, root, year, month), "batch_month", label), path)
+    return spark.read.schema("batch_month string, rows bigint, cols int, columns array<string>, "
+                             "content_hash string").json(path)
 
 
 def validate_trip_rows(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -39,6 +39,6 @@ def manifest(df: DataFrame, label_col: str | None = None, label: str | None = No
 
 def write_manifest(manifest_df: DataFrame, path: str) -> dict:
     """Store the manifest as JSON beside a table and return it as a dict."""
-    row = manifest_df.first().asDict(recursive=True)
     manifest_df.coalesce(1).write.mode("overwrite").json(path)
-    return json.loads(json.dumps(row, default=str))
+    row = manifest_df.sparkSession.read.schema(manifest_df.schema).json(path).first()
+    return json.loads(json.dumps(row.asDict(recursive=True), default=str)) if row else {}
