@@ -68,3 +68,14 @@ def test_request_stream_equals_batch_responses(spark, root):
     assert a.exceptAll(batch).count() == 0 and batch.exceptAll(a).count() == 0
     accepted = val.validate_requests(read_table(spark, root, "trip_requests")).where("accepted")
     assert streamed.select("request_id").distinct().count() == accepted.count()
+
+
+def test_duration_importances_are_normalised_and_named(spark, root):
+    rows = training.duration_feature_importance(spark, root, trees=20).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all(r["importance"] >= 0 for r in rows) and sum(r["importance"] for r in rows) <= 1 + 1e-9
+    assert any(r["feature"] == "trip_distance" for r in rows)
+    assert all(r["feature"] == "trip_distance" or r["feature"].split("=")[0] in ("PULocationID", "DOLocationID")
+               for r in rows)
+    imps = [r["importance"] for r in rows]
+    assert imps == sorted(imps, reverse=True)
