@@ -97,11 +97,6 @@ def stack_columns(df: DataFrame, cols: Sequence[str], name: str = "column",
     return src.unpivot(ids, list(cols), name, value)
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, or null when the denominator is zero or null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def zero_if_undefined(num: Column, den: Column) -> Column:
     """``num / den`` with 0/0 (and x/0) reported as 0, as classification reports do."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 from kiln.operators.common import attach_row, exact_quantiles, stack_columns
 
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-                 T.DecimalType)
-
-
 def _is_float(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,9 +241,6 @@ def compare_demand_models(spark: SparkSession, root: str,
                                        "mae double, rmse double, r2 double")
 
 
-def prediction_array(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", vector_to_array("features"))
-
 
 # Reference SQL (DuckDB, tables as views under their names).
 

@@ -78,3 +78,17 @@ def test_temporal_holdout_last_rows(spark):
                                "s string, d date")
     out = splits.temporal_holdout(df, "d", ["s"], 90)
     assert out.where("split = 'test'").agg(F.min("d")).first()[0] == dt.date(2024, 1, 11)
+
+
+def test_month_operators_and_duration_filter(spark):
+    from kiln.operators.preparation import filter_range, with_duration
+    rows = [(1, dt.datetime(2024, 1, 31, 23, 59), dt.datetime(2024, 2, 1, 0, 59), "2024-01"),
+            (2, dt.datetime(2024, 2, 1, 0, 0), dt.datetime(2024, 2, 1, 0, 0, 59), "2024-02"),
+            (3, dt.datetime(2024, 12, 31, 10, 0), dt.datetime(2024, 12, 31, 10, 1), "2024-12"),
+            (4, dt.datetime(2025, 1, 1, 0, 0), dt.datetime(2025, 1, 1, 0, 30), "2025-01")]
+    df = spark.createDataFrame(rows, "id int, s timestamp_ntz, e timestamp_ntz, m string")
+    dur = with_duration(df, "s", "e")
+    assert sorted(r["id"] for r in filter_range(dur, "duration").collect()) == [1, 3, 4]
+    sides = {r["id"]: r["side"] for r in splits.period_split(df, "m", 2024, 12).collect()}
+    assert sides == {3: "train", 4: "valid"}
+    assert [r["id"] for r in splits.time_range_split(df, "s", 2024, 2).collect()] == [2]
