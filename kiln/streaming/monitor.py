@@ -39,8 +39,16 @@ def with_shares(counts: DataFrame) -> DataFrame:
 
 
 def monitor_log(spark: SparkSession, root: str, output: str, checkpoint: str, lateness: str = "400 days",
-                baseline=None, tolerance: float = 0.1) -> DataFrame:
-    """Run both queries over the ``prediction_log`` table of ``root`` and return day-band shares."""
+                baseline=None, tolerance: float = 0.1, alert_lateness: str = "2 days") -> DataFrame:
+    """Run both queries over the ``prediction_log`` table of ``root`` and return day-band shares.
+
+    ``lateness`` bounds how late a row may arrive and still count in the
+    final table; it must exceed the stream's disorder (a batch appended
+    again later carries its old timestamps). ``alert_lateness`` is the
+    shorter allowance after which a day is closed, emitted once and compared
+    with ``baseline`` shares; rows later than that still reach the final
+    counts but not the alert already sent.
+    """
     def keep_counts(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "band", "n"),
                     f"{output}/counts", epoch_id)
@@ -56,7 +64,7 @@ def monitor_log(spark: SparkSession, root: str, output: str, checkpoint: str, la
                 "drift", F.abs(F.col("share") - F.coalesce("baseline_share", F.lit(0.0))) > F.lit(tolerance))
             write_epoch(flagged, f"{output}/closed_days", epoch_id)
 
-        closed = band_counts(table_stream(spark, root, "prediction_log"), lateness)
+        closed = band_counts(table_stream(spark, root, "prediction_log"), alert_lateness)
         run_available(closed.writeStream.outputMode("append").foreachBatch(flag_closed), f"{checkpoint}/closed")
 
     stored = spark.read.parquet(f"{output}/counts")
