@@ -158,3 +158,27 @@ def test_training_run_beats_the_mean_and_numbers_the_next_version(spark, root):
                   if e["action"] == "register" and e["name"] == r["model_name"]]
     assert r["version"] == len(registered) + 1
     assert (r["n_train"], r["n_valid"]) == (train.count(), valid.count())
+
+
+def test_prediction_drift_by_day_matches_numpy(spark, root):
+    log = pq.read_table(os.path.join(root, "prediction_log.parquet")).to_pandas()
+    ts = log["prediction_timestamp"]
+    base = log[(ts >= "2024-01-01") & (ts < "2024-02-01")]["predicted_duration_minutes"].to_numpy()
+    later = log[ts >= "2024-02-01"]
+    edges = np.unique(np.quantile(base, [i / 10 for i in range(1, 10)]))
+    bins = np.searchsorted(edges, base, side="left")
+    p = np.maximum(np.bincount(bins, minlength=len(edges) + 1) / len(base), 1e-4)
+    got = {r["day"]: r for r in monitoring.prediction_drift_by_day(spark, root).collect()}
+    days = later.groupby(later["prediction_timestamp"].dt.date)["predicted_duration_minutes"]
+    assert set(got) == set(days.groups)
+    sb = np.sort(base)
+    for day, values in days:
+        x = values.to_numpy()
+        q = np.maximum(np.bincount(np.searchsorted(edges, x, side="left"), minlength=len(edges) + 1) / len(x), 1e-4)
+        sx = np.sort(x)
+        pts = np.concatenate([sx, sb])
+        d = np.max(np.abs(np.searchsorted(sx, pts, "right") / len(sx) - np.searchsorted(sb, pts, "right") / len(sb)))
+        r = got[day]
+        assert r["n"] == len(x)
+        assert math.isclose(r["ks_statistic"], d, rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(r["psi"], float(np.sum((q - p) * np.log(q / p))), rel_tol=1e-9)
