@@ -182,3 +182,15 @@ def test_prediction_drift_by_day_matches_numpy(spark, root):
         assert r["n"] == len(x)
         assert math.isclose(r["ks_statistic"], d, rel_tol=1e-12, abs_tol=1e-12)
         assert math.isclose(r["psi"], float(np.sum((q - p) * np.log(q / p))), rel_tol=1e-9)
+
+
+def test_retrain_signals_are_consistent(spark, root):
+    rows = monitoring.retrain_signals(spark, root).collect()
+    assert [r["period"] for r in rows] == [f"2024-{m:02d}" for m in range(1, 13)]
+    for r in rows:
+        assert r["retrain"] == (r["stale"] or r["drifted"] or r["degraded"])
+        if r["model_age_days"] is not None:
+            assert r["model_age_days"] >= 0 and r["stale"] == (r["model_age_days"] > 90)
+        if r["max_input_psi"] is not None:
+            assert r["max_input_psi"] >= 0 and r["drifted"] == (r["max_input_psi"] > 0.2)
+    assert rows[0]["max_input_psi"] is None
