@@ -97,3 +97,15 @@ def test_stored_merge_rewrites_only_touched_blocks_and_is_idempotent(spark):
     merge_outcome_slice(spark, f"{out}/t", spark.createDataFrame(later, OUT_SCHEMA), f"{out}/s2")
     got = {r["prediction_id"]: r["observed_duration_minutes"] for r in spark.read.parquet(f"{out}/t").collect()}
     assert got == {1: 12.0, 2_000_001: 20.0}
+
+
+def test_rerun_of_a_scored_batch_replaces_it(spark, root):
+    from kiln.plans.trips import score_prediction_batch
+    log_path = f"{new_output_dir(spark, 'rerun_test')}/log"
+    first = score_prediction_batch(spark, root, 2024, 2, batch_id="b1", log_path=log_path).count()
+    other = score_prediction_batch(spark, root, 2024, 3, batch_id="b2", log_path=log_path).count()
+    again = score_prediction_batch(spark, root, 2024, 2, batch_id="b1", log_path=log_path).count()
+    stored = spark.read.parquet(log_path)
+    assert first == again
+    assert stored.where("batch_id = 'b1'").count() == first
+    assert stored.where("batch_id = 'b2'").count() == other
