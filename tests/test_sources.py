@@ -40,3 +40,15 @@ def test_month_read_pushes_the_file_label_to_the_scan(spark, root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "batch_month" in plan and "EqualTo(batch_month,2024-03)" in plan
     assert df.agg(F.countDistinct("batch_month")).first()[0] == 1
+
+
+def test_prepared_month_writes_table_manifest_and_csv(spark, root):
+    from kiln.plans.trips import prepare_trip_dataset
+    from kiln.sources.manifest import manifest
+    out = new_output_dir(spark, "prepare_test")
+    rows = prepare_trip_dataset(spark, root, 2024, 1, output=out)
+    stored = spark.read.json(f"{out}/manifest/2024-01").first()
+    assert stored["rows"] == rows.count() and stored["content_hash"] == manifest(rows).first()["content_hash"]
+    assert sorted(spark.read.parquet(f"{out}/table").columns) == sorted(rows.columns + ["year", "month"])
+    back = read_csv(spark, f"{out}/csv/2024-01", rows.schema)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
