@@ -49,3 +49,14 @@ def test_monitor_stream_equals_batch_counts(spark, root):
     shares = streamed.groupBy("window_start").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-9 for r in shares)
     assert streamed.agg(F.min("window_start")).first()[0] >= dt.datetime(2024, 1, 1)
+
+
+def test_request_stream_restart_adds_nothing(spark, root):
+    from kiln.plans.requests import route_model_of_month
+    from kiln.streaming.request_scoring import score_requests
+    out = new_output_dir(spark, "request_restart_test")
+    model = route_model_of_month(spark, root)
+    first = score_requests(spark, root, model, "m", "1", f"{out}/o", f"{out}/cp").count()
+    second = score_requests(spark, root, model, "m", "1", f"{out}/o", f"{out}/cp")
+    assert second.count() == first
+    assert second.groupBy("request_id", "position").count().where("count > 1").count() == 0
