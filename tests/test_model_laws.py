@@ -79,3 +79,13 @@ def test_duration_importances_are_normalised_and_named(spark, root):
                for r in rows)
     imps = [r["importance"] for r in rows]
     assert imps == sorted(imps, reverse=True)
+
+
+def test_demand_cross_validation_counts_match_folds(spark, root):
+    cv = {r["fold"]: r for r in demand.demand_cross_validation(spark, root, trees=10).collect()}
+    folds = demand.demand_expanding_folds(spark, root).groupBy("fold").agg(
+        F.sum("n_train").alias("tr"), F.sum("n_test").alias("te")).collect()
+    for f in folds:
+        assert (cv[f["fold"]]["n_train"], cv[f["fold"]]["n_test"]) == (f["tr"], f["te"])
+    assert cv[-1]["n_train"] is None and cv[-2]["n_test"] is None
+    assert math.isclose(cv[-1]["rmse"], sum(cv[i]["rmse"] for i in range(5)) / 5)
