@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Characters that ``\s`` of the split pattern matches (Unicode White_Space).
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 CHUNK = 1 << 16
 LONG_SPACE = re.compile(f"[{SPACE}]{{{CHUNK // 2},}}")
 WORD_END = re.compile(f"[^{SPACE}](?=[{SPACE}])")
