@@ -121,6 +121,31 @@ def count_words(text) -> F.Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def first_words(text: str, n: str) -> F.Column:
+    """The text up to its ``n``-th word, spacing kept."""
+    parts = F.split(F.ltrim(F.col(text), F.lit(" \t\n\x0b\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    return F.rtrim(F.array_join(F.slice(parts, F.lit(1), F.col(n).cast("int")), ""), F.lit(" \t\n\x0b\f\r"))
+
+
+def build_mix(docs: DataFrame) -> DataFrame:
+    """The mixed corpus: rows of ``docs`` as often as the mix takes them, the last round's rest cut after a word.
+
+    All columns stay, and ``n_chars`` is counted anew where a text is cut. Rows
+    that the mix takes nothing from, such as texts without words, are absent.
+    Rows with equal id and text are taken equally often.
+    """
+    key = F.xxhash64("doc_id", "text")
+    sizes = stored(docs.select(key.alias("doc_id"), "source", count_words(F.col("text")).alias("size")), "document-sizes")
+    taken = mix_documents(sizes).filter("taken > 0").groupBy(F.col("doc_id").alias("mix_key")).agg(
+        F.max(F.struct("taken", "size")).alias("mix"))
+    rows = docs.select(F.struct("*").alias("row"), "text", key.alias("mix_key")).join(taken, "mix_key").select(
+        "row", "text", F.floor(F.col("mix.taken") / F.col("mix.size")).cast("int").alias("whole"), (F.col("mix.taken") % F.col("mix.size")).alias("rest"))
+    texts = F.concat(F.array_repeat("text", F.col("whole")), F.when(F.col("rest") > 0, F.array(first_words("text", "rest"))).otherwise(F.array().cast("array<string>")))
+    dealt = rows.select("row", F.explode(texts).alias("mixed"))
+    changed = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}
+    return dealt.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     docs = read_table(spark, root, "documents")
