@@ -123,8 +123,14 @@ def assess(docs: DataFrame, text: str = "text", base: Sequence[Rule] = BASE_RULE
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows whose text passes every rule, unchanged."""
-    return assess(docs).filter("kept").select("row.*")
+    """The rows whose text passes every rule, unchanged.
+
+    The filter reads a row number, which the optimizer leaves where it is. A
+    filter on ``kept`` would be pushed below the chain of projections, and each
+    step down repeats the expressions of the step above.
+    """
+    place = F.when(F.col("kept"), F.monotonically_increasing_id())
+    return assess(docs).select("row", place.alias("place")).filter("place is not null").select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
