@@ -27,6 +27,8 @@ from kiln.sources.tables import read_table
 #: A pair at similarity 0.8 shares none of the bands with a chance of 6 in 100,000.
 BANDS, ROWS = 32, 6
 PIECE = 1 << 18
+#: Places of the further centres of a bucket whose members still lie apart, by search.
+SEARCHES = ((0, 16), (16, 256))
 
 _draw = np.random.default_rng(20)
 _ODD = _draw.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
@@ -140,9 +142,11 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     """Roots (``a`` to ``b``) of linked nodes. ``nodes`` has ``node``, ``n``, ``bands`` and ``row_key``, a row with that set.
 
     The first centre of a bucket is its smallest node. Buckets whose members
-    then still lie in several components take further centres, twice as many
-    each time, until every member has been one: no pair of a bucket is lost,
-    and a bucket of near copies ends after its first star.
+    then still lie in several components take further centres, in an order of
+    their own. With up to 256 members every member becomes one, so no pair is
+    lost. In a larger mixed bucket 256 do, which keeps the pairs linear in its
+    size; a linked pair shares eight buckets or more on average, each with
+    other centres, so at 1,000 members it is missed with a chance below 1 in 100.
     """
     spread = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     first = spread.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("c"), F.max("node").alias("last")).filter("c.node != last")
@@ -154,19 +158,22 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     star = members.select(F.col("node"), "n", F.col("node").alias("root"), F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n"))
     near = 100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")
     pairs = star.filter(near & (F.col("node") != F.col("centre"))).select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    roots, members, done = component_roots(_confirm(pairs, sets, percent)), members.select("bucket", "node", "n"), 1
-    while True:
+    roots, members = component_roots(_confirm(pairs, sets, percent)), members.select("bucket", "node", "n")
+    for start, stop in SEARCHES:
         part = members.join(roots.select(F.col("a").alias("node"), F.col("b").alias("r")), "node", "left").select(
             "bucket", "node", "n", F.coalesce("r", "node").alias("root"))
         mixed = part.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-        left = stored(part.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("size") > done + 1)).select("bucket"), "bucket"), "mixed-buckets")
+        left = stored(part.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("size") > max(start, 2))).select("bucket"), "bucket"), "mixed-buckets")
         if left.isEmpty():
-            return roots
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        centres = left.withColumn("place", place).filter((F.col("place") > done) & (F.col("place") <= 3 * done)).select(
+            break
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node"))
+        centres = left.withColumn("place", place).filter((F.col("place") > start) & (F.col("place") <= stop)).select(
             "bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"), F.col("root").alias("centre_root"))
-        more = _confirm(_pairs(left, centres, percent), sets, percent)
-        roots, members, done = component_roots(roots.union(more)), left.select("bucket", "node", "n"), 3 * done
+        more = stored(_confirm(_pairs(left, centres, percent), sets, percent), "further-links")
+        if not more.isEmpty():
+            roots = component_roots(roots.union(more))
+        members = left.select("bucket", "node", "n")
+    return roots
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
