@@ -131,8 +131,11 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     rows = df.where(F.col(col).isNotNull())
     rng = rows.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    idx = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(col) - F.col("_lo")) / width).cast("int"), F.lit(bins - 1)))
+    guess = F.floor((F.col(col) - F.col("_lo")) / width).cast("int")
+    # The division can round across an edge, so the reported edges decide.
+    placed = (F.when(F.col(col) < F.col("_lo") + guess * width, guess - 1)
+              .when(F.col(col) >= F.col("_lo") + (guess + 1) * width, guess + 1).otherwise(guess))
+    idx = F.when(width == 0, F.lit(0)).otherwise(F.least(placed, F.lit(bins - 1)))
     counts = attach_row(rows, rng).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = rng.select("_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))

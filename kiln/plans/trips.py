@@ -302,7 +302,8 @@ def quality_over_time(spark: SparkSession, root: str, year: int = 2024) -> DataF
 def score_month(spark: SparkSession, root: str, year: int = 2024, month: int = 2) -> DataFrame | None:
     """Route-model predictions for every scorable row of one monthly file.
 
-    The model is fitted on the previous month's cleaned rows; rows need both
+    The model is fitted on the previous month's cleaned rows, without which
+    nothing is scored; rows need both
     zones and a finite distance but no duration (it is what is predicted).
     """
     py, pm = (year - 1, 12) if month == 1 else (year, month - 1)
@@ -314,7 +315,7 @@ def score_month(spark: SparkSession, root: str, year: int = 2024, month: int = 2
     keyed = rows.select("trip_id", "PULocationID", "DOLocationID", "trip_distance",
                         F.concat(F.col("PULocationID").cast("string"), F.lit("_"),
                                  F.col("DOLocationID").cast("string")).alias("PU_DO"))
-    return predict_route_model(model, keyed).drop("PU_DO")
+    return predict_route_model(model, keyed).drop("PU_DO").where(F.col("prediction").isNotNull())
 
 
 def score_prediction_batch(spark: SparkSession, root: str, year: int = 2024, month: int = 2,
@@ -334,7 +335,7 @@ def score_prediction_batch(spark: SparkSession, root: str, year: int = 2024, mon
             "model_name", "model_version", "model_stage", "batch_id", "prediction_timestamp"]
     path = log_path or f"{new_output_dir(spark, 'prediction_log')}/log"
     write_parquet(scored.select(*cols, "run_id"), path, partition_by=["batch_id"], mode="overwrite")
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(scored.select(*cols, "run_id").schema).parquet(path)
     batch = stored.where(F.col("batch_id") == batch_id)
     summary = batch_summary(batch).first()
     totals = log_statistics(stored.withColumnRenamed("trip_id", "id")).first()
@@ -418,12 +419,12 @@ FROM clean GROUP BY batch_month"""
 
 DURATION_HISTOGRAM_SQL = f"""WITH {_CLEAN},
 r AS (SELECT min(duration) AS lo, max(duration) AS hi FROM clean),
-b AS (SELECT least(CAST(floor((duration - lo) / ((hi - lo) / 20)) AS INTEGER), 19) AS bin
-      FROM clean, r)
-SELECT g.bin, lo + g.bin * (hi - lo) / 20 AS lo,
-       CASE WHEN g.bin = 19 THEN hi ELSE lo + (g.bin + 1) * (hi - lo) / 20 END AS hi,
-       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
-FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(20)) g, r"""
+edges AS (SELECT CAST(range AS INTEGER) AS bin, lo + range * ((hi - lo) / 20) AS lo,
+                 CASE WHEN range = 19 THEN hi ELSE lo + (range + 1) * ((hi - lo) / 20) END AS hi
+          FROM range(20), r)
+SELECT bin, lo, hi, count(duration) AS n
+FROM edges LEFT JOIN clean ON duration >= lo AND (duration < hi OR bin = 19)
+GROUP BY ALL"""
 
 _NUMERIC = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
             "fare_amount", "tip_amount", "total_amount", "payment_type", "trip_type"]
