@@ -164,9 +164,9 @@ def entity_key(prefix: str, n, width: int = 6) -> Column:
 
 
 def json_number(text) -> Column:
-    """A JSON value's text as double when it is a finite number; else null."""
+    """A JSON value's text as double when it is a finite decimal number; else null (so is ``5d``, which a cast accepts)."""
     t = F.trim(_col(text))
-    v = t.try_cast("double")
+    v = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
     return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(None)).otherwise(v)
 
 

@@ -68,7 +68,7 @@ def resolve_models(events: DataFrame, refs=("latest", "Production", "Staging", "
     it, an alias its current version, a digit string that version.
     """
     versions = model_versions(events)
-    names = versions.select("name").distinct()
+    names = events.select("name").distinct()
     stages = current_stages(events)
     aliases = current_aliases(events)
     candidates = (
@@ -78,6 +78,6 @@ def resolve_models(events: DataFrame, refs=("latest", "Production", "Staging", "
         .unionByName(versions.select("name", F.col("version").cast("string").alias("ref"), "version")))
     ref_rows = names.select("name", F.explode(F.array(*[F.lit(r) for r in refs])).alias("ref"))
     chosen = ref_rows.join(candidates, on=["name", "ref"], how="left")
-    return (chosen.join(versions.select("name", "version", "path"), on=["name", "version"], how="left")
-            .select("name", "ref", F.when(F.col("path").isNotNull() | F.col("version").isNull(), F.col("version"))
-                    .alias("version"), "path"))
+    known = versions.select("name", "version", "path", F.lit(True).alias("known"))
+    return (chosen.join(known, on=["name", "version"], how="left")
+            .select("name", "ref", F.when(F.col("known"), F.col("version")).alias("version"), "path"))

@@ -52,3 +52,11 @@ def test_cross_key_is_null_when_a_part_is_null(spark):
 def test_weekday_monday_is_zero(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 7),)], "d date")
     assert [r[0] for r in df.select(F.weekday("d")).collect()] == [0, 6]
+
+
+def test_json_numbers_are_decimal(spark):
+    from kiln.functions.columns import json_number
+
+    texts = ["5", " 5.2 ", "-.5", "1e3", "5d", "5.2f", "NaN", "Infinity", "", None, "0x10", "1e999"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(json_number("t")).collect()] == [5.0, 5.2, -0.5, 1000.0] + [None] * 8
