@@ -27,8 +27,12 @@ from kiln.sources.tables import read_table
 #: A pair at similarity 0.8 shares none of the bands with a chance of 6 in 100,000.
 BANDS, ROWS = 32, 6
 PIECE = 1 << 18
-#: Places of the further centres of a bucket whose members still lie apart, by search.
-SEARCHES = ((0, 16), (16, 256))
+#: Further centres of a bucket whose members still lie apart, before all of its strays become centres.
+CENTRES = 16
+#: Members of a bucket that one task compares with its centres.
+SLICE = 2048
+#: Bits of a set's bitmap, which rules out most unlike pairs before their sets are fetched.
+BITS = 1024
 
 _draw = np.random.default_rng(20)
 _ODD = _draw.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
@@ -103,12 +107,20 @@ def _sign(text: Column, width: int) -> Column:
     return sign(text)
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """``BITS`` bits in 64-bit words, one set for each hash. Two bitmaps never differ in more bits than their sets in hashes."""
+    bits = np.zeros(BITS, bool)
+    bits[hashes % np.uint64(BITS)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _full_sets(text: Column, width: int) -> Column:
-    @F.pandas_udf("node binary, hashes binary")
+    @F.pandas_udf("node binary, hashes binary, bits array<long>")
     def full(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingles(t, width) for t in texts]
-            yield pd.DataFrame({"node": [_node(s) for s in sets], "hashes": [s.tobytes() for s in sets]})
+            yield pd.DataFrame({"node": [_node(s) for s in sets], "hashes": [s.tobytes() for s in sets],
+                                "bits": [bitmap(s) for s in sets]})
     return full(text)
 
 
@@ -132,9 +144,18 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
-    """Members with centres of their bucket, where components differ and the sizes of the sets allow the similarity."""
+    """Members with centres of their bucket, where components differ and sizes and bitmaps allow the similarity.
+
+    Large buckets are compared in slices of their members, each with all centres.
+    """
+    slices = F.ceil(F.col("size") / SLICE).cast("int")
+    members = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices).cast("int"))
+    centres = centres.select("bucket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), F.col("node").alias("centre"),
+                             F.col("n").alias("centre_n"), F.col("root").alias("centre_root"), F.col("bits").alias("centre_bits"))
     near = 100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")
-    return (members.join(centres, "bucket").filter(near & (F.col("root") != F.col("centre_root")))
+    apart = sum((F.bit_count(F.get("bits", i).bitwiseXOR(F.get("centre_bits", i))) for i in map(F.lit, range(BITS // 64))), F.lit(0))
+    return (members.join(centres, ["bucket", "slice"]).filter(near & (F.col("root") != F.col("centre_root")))
+            .filter((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("centre_n")))
             .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
 
 
@@ -142,11 +163,11 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     """Roots (``a`` to ``b``) of linked nodes. ``nodes`` has ``node``, ``n``, ``bands`` and ``row_key``, a row with that set.
 
     The first centre of a bucket is its smallest node. Buckets whose members
-    then still lie in several components take further centres, in an order of
-    their own. With up to 256 members every member becomes one, so no pair is
-    lost. In a larger mixed bucket 256 do, which keeps the pairs linear in its
-    size; a linked pair shares eight buckets or more on average, each with
-    other centres, so at 1,000 members it is missed with a chance below 1 in 100.
+    then still lie in several components take a few further centres, in an
+    order of their own. Where that leaves several components, every member
+    outside the bucket's largest component becomes a centre. Any two members
+    of different components are then compared, so a bucket loses no link, and
+    the many members that already belong together are not compared again.
     """
     spread = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     first = spread.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("c"), F.max("node").alias("last")).filter("c.node != last")
@@ -159,16 +180,17 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     near = 100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")
     pairs = star.filter(near & (F.col("node") != F.col("centre"))).select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     roots, members = component_roots(_confirm(pairs, sets, percent)), members.select("bucket", "node", "n")
-    for start, stop in SEARCHES:
+    for few in (True, False):
         part = members.join(roots.select(F.col("a").alias("node"), F.col("b").alias("r")), "node", "left").select(
             "bucket", "node", "n", F.coalesce("r", "node").alias("root"))
-        mixed = part.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-        left = stored(part.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("size") > max(start, 2))).select("bucket"), "bucket"), "mixed-buckets")
+        mixed = part.groupBy("bucket", "root").agg(F.count("*").alias("c")).groupBy("bucket").agg(
+            F.sum("c").alias("size"), F.count("*").alias("components"), F.max_by("root", F.struct("c", "root")).alias("largest"))
+        mixed = mixed.filter((F.col("components") > 1) & (F.col("size") > (2 if few else CENTRES))).drop("components")
+        left = stored(part.join(mixed, "bucket").join(sets.select("node", "bits"), "node"), "mixed-buckets")
         if left.isEmpty():
             break
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node"))
-        centres = left.withColumn("place", place).filter((F.col("place") > start) & (F.col("place") <= stop)).select(
-            "bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"), F.col("root").alias("centre_root"))
+        centres = left.withColumn("place", place).filter(F.col("place") <= CENTRES) if few else left.filter("root != largest")
         more = stored(_confirm(_pairs(left, centres, percent), sets, percent), "further-links")
         if not more.isEmpty():
             roots = component_roots(roots.union(more))

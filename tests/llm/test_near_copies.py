@@ -1,9 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from kiln.llm import near_copies
 from kiln.llm.components import component_roots
 from kiln.llm.near_copies import drop_near_copies, near_copy_groups, shingles, word_hashes
+from kiln.llm.storage import stored
 
 
 def plain_set(text, width):
@@ -69,3 +72,23 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     roots = {r.a: r.b for r in component_roots(links).collect()}
     assert roots == {**{i: 0 for i in range(1, 201)}, 501: 500}
+
+
+def test_a_bucket_of_many_unlike_texts_loses_no_link(spark):
+    """Texts that share one bucket whatever they hold: all pairs of unlike texts, but for two near copies."""
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(60)]
+    rows += [(100, " ".join(f"v{k}" for k in range(40))), (101, " ".join(f"v{k}" for k in range(41)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), near_copies._sign(docs.text, 4).alias("s"))
+    nodes = signed.select("s.node", F.col("s.n_shingles").alias("n"), "row_key", F.array(F.lit(7).cast("long")).alias("bands"))
+    found = near_copies.link_nodes(stored(nodes, "nodes"), docs, 4, 80).collect()
+    pair = {bytes(near_copies._node(shingles(t, 4))) for _, t in rows[-2:]}
+    assert [{bytes(r.a), bytes(r.b)} for r in found] == [pair]
+
+
+def test_bitmaps_never_differ_more_than_sets():
+    draw = random.Random(8)
+    for _ in range(50):
+        a, b = (shingles(" ".join(draw.choice("abcde") for _ in range(draw.randint(1, 900))), 4) for _ in range(2))
+        apart = sum(int(x).bit_count() for x in (near_copies.bitmap(a) ^ near_copies.bitmap(b)).view("uint64"))
+        assert apart <= len(set(a.tolist()) ^ set(b.tolist()))
