@@ -36,14 +36,20 @@ INLINE = frozenset((
 CLOSES_ITSELF = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 CONTENT_TAGS = frozenset(("article", "main"))
 BOILERPLATE_TAGS = frozenset(("nav", "footer", "aside", "form", "menu", "dialog"))
-BOILERPLATE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|login|masthead|"
-    r"menu|modal|nav\w*|newsletter|notices?|pag(?:er|ination)|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+#: Whole names of page parts other than the main text. Those in the group ``others`` hold texts by others, often as articles.
+BOILERPLATE_NAMES = re.compile(
+    r"(?<![^\s\"'])(?:(?:site|page|main|primary|secondary|top|bottom|post|entry|social|cookie)[-_])?"
+    r"(?:(?P<others>comments?|disqus|recommend\w*|related|replies|respond)|ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|"
+    r"disclaimer|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notices?|pag(?:er|ination)|popup|promo\w*|share|sharing|"
+    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|articles?|banner|bar|block|box|buttons?|form|links?|list|notice|posts?|section|stories))?(?![^\s\"'])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
-CONTENT, UNKNOWN, BOILERPLATE, HIDDEN = 1, 0, -1, -2
-ROLE_ODDS = 5.0
+#: ``NAMED_SIDE`` and ``NAMED_OTHERS`` rest on a name alone, the other roles on the kind of element.
+CONTENT, UNKNOWN, NAMED_SIDE, NAMED_OTHERS, BOILERPLATE, HIDDEN = 1, 0, -1, -2, -3, -4
+ROLE_ODDS = {CONTENT: 5.0, UNKNOWN: 0.0, NAMED_SIDE: -4.0, NAMED_OTHERS: -4.0, BOILERPLATE: -5.0}
+#: Odds of a name on pages without article or main elements, whose main text may lie in the named element itself.
+LONE_NAME_ODDS = -2.0
 
 
 class Block(NamedTuple):
@@ -55,14 +61,25 @@ class Block(NamedTuple):
 
 
 def _role(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about its text. Boilerplate inside an article wins, not the reverse."""
+    """What an element says about its text.
+
+    Inside navigation, footers and the like all is boilerplate. A name is a
+    weaker hint: main elements end it, and so do articles, except among
+    comments and related texts, which are often articles themselves.
+    """
     if outer == HIDDEN or tag in UNREAD:
         return HIDDEN
     if outer == BOILERPLATE or tag in BOILERPLATE_TAGS or (tag == "header" and outer != CONTENT):
         return BOILERPLATE
-    if tag not in ("html", "body") and attributes and any(BOILERPLATE_WORDS.search(m[1]) for m in NAMED.finditer(attributes)):
-        return BOILERPLATE
-    return CONTENT if tag in CONTENT_TAGS else outer
+    if tag == "main":
+        return CONTENT
+    if tag not in ("html", "body") and attributes:
+        names = [n["others"] for m in NAMED.finditer(attributes) for n in BOILERPLATE_NAMES.finditer(m[1])]
+        if any(names):
+            return NAMED_OTHERS
+        if names and tag not in CONTENT_TAGS and outer != NAMED_OTHERS:
+            return NAMED_SIDE
+    return CONTENT if tag in CONTENT_TAGS and outer != NAMED_OTHERS else outer
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -172,7 +189,10 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     odds = describe(blocks) @ weights[:-1] + weights[-1]
-    odds = [float(np.clip(o, -3, 3)) + ROLE_ODDS * b.role for o, b in zip(odds, blocks, strict=True)]
+    by_role = ROLE_ODDS
+    if all(b.role != CONTENT for b in blocks):
+        by_role = ROLE_ODDS | {NAMED_SIDE: LONE_NAME_ODDS, NAMED_OTHERS: LONE_NAME_ODDS}
+    odds = [float(np.clip(o, -3, 3)) + by_role[b.role] for o, b in zip(odds, blocks, strict=True)]
     edges, last = [], {}
     for i, b in enumerate(blocks):
         if i:
@@ -187,7 +207,7 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 400) -> np.ndarray:
     """Train the block classifier on about ``sample_pages`` pages that name their parts.
 
     Blocks inside article or main elements count as content, blocks inside
-    navigation, footers and the like as boilerplate. Without such pages the
+    navigation, footers and parts named like them as boilerplate. Without such pages the
     weights are zero, and only the elements' roles decide.
     """
     n = max(1, pages.count())
@@ -196,7 +216,7 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 400) -> np.ndarray:
     @F.pandas_udf("array<struct<x: array<float>, y: int>>")
     def rows(texts: pd.Series) -> pd.Series:
         def one(page):
-            blocks = [b for b in split_blocks(page) if b.role in (CONTENT, BOILERPLATE)]
+            blocks = [b for b in split_blocks(page) if b.role != UNKNOWN]
             return [{"x": x, "y": int(b.role == CONTENT)} for x, b in zip(describe(blocks), blocks, strict=True)]
         return texts.map(one)
 

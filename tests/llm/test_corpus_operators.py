@@ -72,6 +72,20 @@ def test_main_text_without_boilerplate():
     assert main_text.main_text(None, np.zeros(8, np.float32)) == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>{}</p></main></div>",
+    "<div class='sidebar'><main><p>{}</p></main></div>",
+    "<div id='widget'><article class='post category-social'><p>{}</p></article></div>",
+    "<article class='post social'><p>{}</p></article><div id='comments'><article><p>Nice!</p></article></div>",
+    "<div class='widget'><p>{}</p></div>",
+])
+def test_main_text_inside_layout_wrappers(page):
+    prose = "The old mill by the river is open to all of the people in town and to guests."
+    sentence_end = np.array([0, 0, 3, 0, 0, 0, 0, 0], np.float32)
+    menu = "<nav><a href='/'>Home</a></nav>"
+    assert main_text.main_text(menu + page.format(prose), sentence_end) == prose
+
+
 def test_archives_read_back(spark, tmp_path):
     rows = [(1, "http://a.example/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example/", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
