@@ -1,9 +1,10 @@
 """Toxicity by a chain of linear classifiers.
 
-Categories are predicted one after the other; each model sees the text's
-telling terms and the probabilities of the categories before it. While
-training, those probabilities come from models that did not see the row
-(out of fold), so later models learn how far to trust earlier ones.
+The labels are predicted one after the other, first whether a text is of good
+quality, then whether it is toxic. Each model sees the text's telling terms and
+the probabilities of the labels before it. While training, those probabilities
+come from models that did not see the row (out of fold), so later models learn
+how far to trust earlier ones. Both labels are given for texts of any language.
 """
 
 from __future__ import annotations
@@ -21,13 +22,8 @@ from kiln.llm.linear import fit_logistic, sigmoid
 from kiln.llm.storage import stored
 from kiln.sources.tables import read_table
 
-#: Words that mark the finer categories within texts labelled toxic.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "loser", "clown", "scum"),
-    "contempt": ("stupid", "worthless", "pathetic", "disgusting", "trash"),
-}
 OVERALL = "toxic"
-CATEGORIES = (*CATEGORY_WORDS, OVERALL)
+CATEGORIES = ("quality", OVERALL)
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6)
 
@@ -74,28 +70,28 @@ def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = 3) -> tuple[tuple[
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> DataFrame:
-    """``doc_id``, ``text`` and the categories of about ``per_class`` labelled rows of either class.
+    """``doc_id``, ``text`` and the categories of about ``per_class`` rows of either class of ``toxic``.
 
-    The draw depends on the id alone. Rows without a label or text are left
-    out; a document with several labels counts as toxic if one says so.
+    The draw depends on the id alone. Rows without that label or text are left
+    out; a document with several labels counts as toxic if one says so, and as
+    good if all do. ``quality`` may be null.
     """
-    known = labels.filter(F.col(OVERALL).isNotNull()).groupBy("doc_id").agg(F.max(OVERALL).cast("int").alias(OVERALL))
+    quality = F.min("quality") if "quality" in labels.columns else F.lit(None)
+    known = labels.filter(F.col(OVERALL).isNotNull()).groupBy("doc_id").agg(
+        quality.cast("int").alias("quality"), F.max(OVERALL).cast("int").alias(OVERALL))
     counts = {r[OVERALL]: r["count"] for r in known.groupBy(OVERALL).count().collect()}
     draw, wanted = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30), F.lit(False)
     for value, n in counts.items():
         wanted = wanted | ((F.col(OVERALL) == value) & (draw < per_class / n))
-    sample = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(known.filter(wanted)), "doc_id")
-    for name, words in CATEGORY_WORDS.items():
-        named = F.lower("text").rlike(rf"\b({'|'.join(words)})\b")
-        sample = sample.withColumn(name, F.col(OVERALL) * named.cast("int"))
-    return sample
+    return docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(known.filter(wanted)), "doc_id")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, size: int = 512) -> Chain | None:
     """Train on a bounded sample; none without labels of both classes.
 
-    The vocabulary holds the ``size`` terms whose presence tells most about the
-    overall label (chi-square), counted by Spark over the sample.
+    The vocabulary holds, for each category, the ``size`` terms whose presence
+    tells most about it (chi-square), counted by Spark over the sample. A row
+    without a quality label trains that step with the mean of the others.
     """
     @F.pandas_udf("array<string>")
     def list_terms(texts: pd.Series) -> pd.Series:
@@ -105,17 +101,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, size: int = 512) -> Chain |
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum(OVERALL), F.lit(0))).first()
     if toxic in (0, total):
         return None
-    share = toxic / total
-    seen = rows.select(OVERALL, F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n"), F.sum(OVERALL).alias("k")).filter("n >= 3")
-    telling = (F.col("k") - F.col("n") * share) ** 2 / (F.col("n") * (1 - F.col("n") / (total + 1)))
-    vocabulary = {r["term"]: i for i, r in enumerate(seen.orderBy(telling.desc(), "term").limit(size).collect())}
+    vocabulary = {}
+    for name in reversed(CATEGORIES):
+        labelled = rows.filter(F.col(name).isNotNull())
+        total, share = labelled.agg(F.count("*"), F.avg(name)).first()
+        seen = labelled.select(name, F.explode("terms").alias("term")).groupBy("term").agg(
+            F.count("*").alias("n"), F.sum(name).alias("k")).filter("n >= 3")
+        telling = (F.col("k") - F.col("n") * F.lit(share)) ** 2 / (F.col("n") * (1 - F.col("n") / (total + 1)))
+        for r in seen.orderBy(telling.desc(), "term").limit(size).collect():
+            vocabulary.setdefault(r["term"], len(vocabulary))
     known = F.filter("terms", lambda t: t.isin(*vocabulary))
     sample = rows.select("doc_id", *CATEGORIES, known.alias("terms")).toPandas().sort_values("doc_id", kind="stable")
     x = np.zeros((len(sample), len(vocabulary)), np.float32)
     for i, found in enumerate(sample["terms"]):
         x[i, [vocabulary[t] for t in found]] = 1
-    return Chain(vocabulary, *fit_chain(x, sample[list(CATEGORIES)].to_numpy(np.float32)))
+    given = sample[list(CATEGORIES)].astype("float32")
+    return Chain(vocabulary, *fit_chain(x, given.fillna(given.mean()).fillna(0.5).to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain | None) -> DataFrame:

@@ -121,6 +121,19 @@ def test_toxicity(spark, learned):
     assert toxicity.fit_toxicity(docs, labels.limit(0)) is None
 
 
+def test_toxicity_learns_each_category_in_every_language(spark):
+    """Made-up texts: one word in each language marks toxic ones, another poor ones."""
+    marks = {"the river with house": ("idiot", "spam"), "der fluss mit haus": ("trottel", "ramsch"), "les maison avec une": ("crétin", "camelote")}
+    rows = [(f"{plain} {bad * toxic} {poor * (1 - good)}", good, toxic)
+            for plain, (bad, poor) in marks.items() for good in (0, 1) for toxic in (0, 1) for _ in range(12)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, quality int, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.selectExpr("doc_id", "if(doc_id % 12 = 0, null, quality) as quality", "toxic")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    for i, (_, good, toxic) in enumerate(rows):
+        for name, label in zip(toxicity.CATEGORIES, (good, toxic), strict=True):
+            assert (found[i][f"p_{name}"] > 0.5) == bool(label)
+
+
 def test_byte_pairs_round_trip(spark):
     ranks = b"\n".join(byte_bpe.base64.b64encode(t) + b" %d" % i for i, t in enumerate([bytes([b]) for b in range(256)] + [b"ab", b" ab"]))
     texts = ["ab ab é\n", "", None, "ab " * 50000 + " " * 70000 + "end"]
