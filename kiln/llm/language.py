@@ -1,7 +1,8 @@
 """Hierarchical language identification with linear support vector machines.
 
-A first set of one-versus-rest machines tells language families apart; a
-second set, trained inside each family, separates its close relatives. Texts
+A first set of one-versus-rest machines tells language families apart; inside
+each family, one machine for every pair of languages separates the close
+relatives. Texts
 become relative frequencies of hashed byte trigrams, counted over the whole
 text with numpy, a few nanoseconds a byte.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.linear import sigmoid
 from kiln.sources.tables import read_table
 
 #: Languages by family. A language that is not listed forms a family of its own.
@@ -55,9 +58,26 @@ class Machines(NamedTuple):
         return e / e.sum()
 
 
+class PairMachines(NamedTuple):
+    """One linear machine for each pair of ``labels``; a positive margin speaks for the first of the pair."""
+
+    labels: tuple[str, ...]
+    pairs: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
+
+    def shares(self, x: np.ndarray) -> np.ndarray:
+        """Each label's mean chance against the others; the best label wins the vote."""
+        if len(self.labels) == 1:
+            return np.ones(1)
+        first = sigmoid(6 * (x @ self.weights + self.bias))
+        wins = np.bincount(self.pairs.T.ravel(), np.concatenate([first, 1 - first]), len(self.labels))
+        return wins / (len(self.labels) - 1)
+
+
 class LanguageModel(NamedTuple):
     families: Machines
-    members: dict[str, Machines]
+    members: dict[str, PairMachines]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not text or not LETTER.search(text) or not self.families.labels:
@@ -90,6 +110,18 @@ def fit_machines(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float
     return Machines(labels, w[:-1], w[-1] - center @ w[:-1])
 
 
+def fit_pairs(x: np.ndarray, y: np.ndarray) -> PairMachines:
+    """A machine for each pair of labels, trained on the rows of these two alone."""
+    labels = tuple(sorted(set(y)))
+    pairs = list(combinations(range(len(labels)), 2))
+    weights, bias = np.zeros((x.shape[1], len(pairs)), np.float32), np.zeros(len(pairs), np.float32)
+    for k, (a, b) in enumerate(pairs):
+        rows = (y == labels[a]) | (y == labels[b])
+        machine = fit_machines(x[rows], y[rows])
+        weights[:, k], bias[k] = machine.weights[:, 0], machine.bias[0]
+    return PairMachines(labels, np.array(pairs, int).reshape(-1, 2), weights, bias)
+
+
 def fit_language_model(docs: DataFrame, per_language: int = 600) -> LanguageModel:
     """Learn from the labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
@@ -117,7 +149,7 @@ def fit_language_model(docs: DataFrame, per_language: int = 600) -> LanguageMode
     lang = rows["lang"].to_numpy(str)
     family_of = {code: name for name, codes in FAMILIES.items() for code in codes}
     family = np.array([family_of.get(v, v) for v in lang])
-    return LanguageModel(fit_machines(x, family), {f: fit_machines(x[family == f], lang[family == f]) for f in set(family)})
+    return LanguageModel(fit_machines(x, family), {f: fit_pairs(x[family == f], lang[family == f]) for f in set(family)})
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:

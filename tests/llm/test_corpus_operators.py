@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from kiln.llm import byte_bpe, exact_top, main_text, mixing, personal_data, quality, toxicity, warc
-from kiln.llm.language import fit_language_model, predict_language
+from kiln.llm.language import fit_language_model, fit_pairs, predict_language
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -112,6 +112,16 @@ def test_languages(spark, learned):
     assert [r.p.lang for r in new.select(predict_language(new.text, model).alias("p")).collect()] == ["en", "de", "fr", "und", "und"]
 
 
+def test_relatives_are_told_apart_in_pairs():
+    """A third language leaves the machine between two others as it is."""
+    draw = np.random.default_rng(4)
+    y = np.repeat(["es", "fr", "it"], 30)
+    x = (np.eye(3)[np.repeat([0, 1, 2], 30)] + draw.normal(0, 0.1, (90, 3))).astype(np.float32)
+    three, two = fit_pairs(x, y), fit_pairs(x[:60], y[:60])
+    assert three.weights.shape[1] == 3 and np.allclose(three.weights[:, 0], two.weights[:, 0])
+    assert [three.labels[int(three.shares(v).argmax())] for v in x] == y.tolist()
+
+
 def test_toxicity(spark, learned):
     docs = learned.selectExpr("doc_id * 3 + ascii(lang) % 3 as doc_id", "if(lang = 'de', text || ' you idiot', text) as text").dropDuplicates(["doc_id"])
     labels = docs.selectExpr("doc_id", "int(text like '%idiot') as toxic")
