@@ -18,7 +18,8 @@ from kiln.sources.tables import read_table
 SPACE = " \t\n\x0b\f\r"
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish, and the codes of these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the",
     "this", "to", "was", "with",
@@ -50,12 +51,13 @@ BASE_RULES = (
 )
 
 #: Further rules; their limits lie far from ordinary prose. The share of stop
-#: words says little about a short text, so it counts from 50 words on.
+#: words says little about a short text, so it counts from 50 words on, and
+#: nothing about a language or script the list does not cover.
 RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", low=2, high=20),
     Rule("symbols", "try_divide(n_symbols, n_words)", high=0.3),
     Rule("shouting", "try_divide(n_exclamations, n_words)", high=0.3),
-    Rule("stop_words", "if(n_words >= 50, n_stop_words / n_words, null)", low=0.02),
+    Rule("stop_words", "if(n_words >= 50 and stop_words_apply, n_stop_words / n_words, null)", low=0.02),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
 )
 
@@ -70,6 +72,20 @@ def _verdict(rule: Rule) -> Column:
     return F.coalesce(ok, F.lit(True))
 
 
+def _stop_words_apply(docs: DataFrame, text: str) -> Column:
+    """Whether the list covers a text: by its ``lang``, where given, and by Latin letters.
+
+    Letters are only counted in texts with few stop words; the others pass anyway.
+    """
+    value = F.coalesce(F.col("row")[text], F.lit(""))
+    count = lambda others: F.length(F.regexp_replace(value, others, ""))
+    latin = F.when(F.col("n_stop_words") < 0.02 * F.col("n_words"), 2 * count(r"[^\p{IsLatin}]+") >= count(r"[^\p{L}]+")).otherwise(True)
+    if "lang" not in docs.columns:
+        return latin
+    code = F.lower(F.regexp_extract(F.col("row")["lang"], "^[A-Za-z]+", 0))
+    return F.coalesce(code.isin("", "und", *STOP_WORD_LANGUAGES), F.lit(True)) & latin
+
+
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """Keep each row whole as ``row`` and add the measures the rules use.
 
@@ -104,7 +120,7 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         F.get("sorted", i + 1)["h"] == x["h"], F.lit(False))
     df = df.select(*kept, F.sort_array(F.transform(F.filter("sorted", again), lambda x: x["i"])).alias("starts"))
     fresh = F.transform("starts", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - p, F.lit(WINDOW))))
-    return df.select(*kept, F.coalesce(F.aggregate(fresh, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"))
+    return df.select(*kept, _stop_words_apply(docs, text).alias("stop_words_apply"), F.coalesce(F.aggregate(fresh, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def assess(docs: DataFrame, text: str = "text", base: Sequence[Rule] = BASE_RULES,
@@ -135,6 +151,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, base verdict and final verdict for every document."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     return assess(docs).select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                "base_failed", "kept", "failed")

@@ -22,6 +22,16 @@ def test_quality_keeps_whole_rows(spark):
     assert (found[2].n_words, found[2].n_dup_lines) == (0, 0)
 
 
+def test_stop_words_judge_only_listed_languages(spark):
+    """Made-up texts of 60 different words without a listed stop word."""
+    cyrillic = " ".join(f"слово{chr(1072 + i % 30)}{chr(1072 + i // 30)}" for i in range(60))
+    latin = " ".join(f"slowo{chr(97 + i % 20)}{chr(97 + i // 20)}" for i in range(60))
+    rows = [(1, cyrillic, None), (2, cyrillic, "ru"), (3, latin, "pl"), (4, latin, "en"), (5, latin, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.keep_good(docs).collect()] == [1, 2, 3]
+    assert [r.doc_id for r in quality.keep_good(docs.drop("lang")).collect()] == [1, 2]
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.integers(-4, 5, (90, 6))
