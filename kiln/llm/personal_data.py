@@ -92,7 +92,7 @@ def candidates(text: str) -> list[Span]:
         groups = [m.span() for m in GROUP.finditer(text, *run.span())]
         for i, (start, _) in enumerate(groups):
             n = 0
-            for j in range(i, min(i + 8, len(groups))):
+            for j in range(i, len(groups)):
                 end = groups[j][1]
                 n += end - groups[j][0]
                 if n > 19:
@@ -164,6 +164,8 @@ def _variants(kind: int, body: str, draw: random.Random) -> Iterator[tuple[str,
                 yield wrong, 0
     else:
         yield re.sub(r"^\+[0-9]{1,3} ?", "", body), 1
+        yield draw.choice(" -.").join("0" + digits_of(body)[-9:]), 1
+        yield " ".join(str(draw.randint(0, 99)) for _ in range(draw.randint(5, 12))), 0
         yield "".join(draw.choice("0123456789") for _ in range(draw.randint(10, 15))), 0
         yield "-".join(str(draw.randint(1, 9999)) for _ in range(5)), 0
 

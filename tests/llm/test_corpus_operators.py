@@ -49,6 +49,18 @@ def test_strict_spans():
     assert found == [("email", "a.b@mail.example.org"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (202) 555-0101")]
 
 
+def test_phone_numbers_written_digit_by_digit(spark):
+    """All numbers are made up."""
+    number = "0 6 1 2 3 4 5 6 7 8"
+    assert (3, 5, 5 + len(number)) in personal_data.candidates(f"Call {number} now")
+    draw = random.Random(5)
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    rows = [(i, f"Please call +{draw.randint(1, 99)} {digits(3)} {digits(3)} {digits(4)} before noon, or write.") for i in range(300)]
+    model = personal_data.fit_span_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert personal_data.redact(f"Please call {number} before noon.", model) == "Please call <PHONE> before noon."
+    assert personal_data.redact("Rows 1 2 3 4 5 6 7 8 9 10 11 12 are empty.", model) == "Rows 1 2 3 4 5 6 7 8 9 10 11 12 are empty."
+
+
 def test_redaction_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a@b.example"), (2, None), (3, "")], "doc_id long, text string")
     model = personal_data.fit_span_model(docs.limit(0))
