@@ -25,7 +25,7 @@ from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
 END = b"\r\n"
-RECORD = ("record_id string, record_type string, target_uri string, concurrent_to string, refers_to string, "
+RECORD = ("record_id string, record_type string, target_uri string, concurrent_to array<string>, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
 
 
@@ -86,10 +86,12 @@ def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:
 
 
 def _fields(stream) -> dict[str, str]:
+    """Header fields by lower-case name. Concurrent-to may be repeated; its values are joined by spaces."""
     fields = {}
     while (line := stream.readline()) not in (END, b"\n", b""):
         name, _, value = line.decode("utf-8", "replace").partition(":")
-        fields[name.strip().lower()] = value.strip()
+        name, value = name.strip().lower(), value.strip()
+        fields[name] = f"{fields[name]} {value}" if name == "warc-concurrent-to" and name in fields else value
     return fields
 
 
@@ -110,7 +112,7 @@ def parse_archive(stream) -> Iterator[tuple]:
                 size, payload = int(sizes[0]) if sizes else None, None
         digest = head.get("warc-payload-digest", "").rpartition(":")[2] or None
         yield (bare(head.get("warc-record-id")), head.get("warc-type"), head.get("warc-target-uri"),
-               bare(head.get("warc-concurrent-to")), bare(head.get("warc-refers-to")), digest, size, payload)
+               [bare(v) for v in head.get("warc-concurrent-to", "").split()], bare(head.get("warc-refers-to")), digest, size, payload)
 
 
 def read_archives(archives: DataFrame, batch_bytes: int = 1 << 24) -> DataFrame:
@@ -137,18 +139,24 @@ def read_archives(archives: DataFrame, batch_bytes: int = 1 << 24) -> DataFrame:
 def assemble_transactions(records: DataFrame) -> DataFrame:
     """One row per capture: structs ``response`` and ``request`` and the array ``metadata``.
 
-    Requests and metadata are found by the record they are concurrent to: the
-    response itself, or another record of the same transaction that is tied to
-    it. Captures without a request or metadata keep a null or an empty array;
+    A concurrent-to field ties two records, whichever of them carries it.
+    Requests and metadata belong to the responses they are tied to, or else to
+    those tied to another record that they are tied to. Captures without a request or metadata keep a null or an empty array;
     requests without a response belong to no capture. Responses are never
     merged, so repeated ones stay repeated.
     """
     fields = F.struct(*records.columns)
     response = records.filter(F.col("record_type").isin("response", "revisit")).select(F.col("record_id").alias("capture_id"), fields.alias("response"))
     other = records.filter(F.col("record_type").isin("request", "metadata"))
-    ties = other.groupBy(F.col("record_id").alias("via")).agg(F.min("concurrent_to").alias("further"))
-    tied = other.join(ties, F.col("concurrent_to") == F.col("via"), "left").select(
-        F.coalesce("further", "concurrent_to").alias("key"), "record_type", fields.alias("r"))
+    ends = lambda a, b: F.struct(a.alias("record_id"), b.alias("via"))
+    ties = records.select(F.explode(F.flatten(F.transform("concurrent_to", lambda c: F.array(
+        ends(F.col("record_id"), c), ends(c, F.col("record_id")))))).alias("t")).select("t.*").distinct()
+    near = ties.withColumnRenamed("via", "capture_id").join(response.select("capture_id"), "capture_id", "left_semi").select("record_id", "capture_id")
+    far = ties.join(near.select(F.col("record_id").alias("via"), "capture_id"), "via").select("record_id", "capture_id")
+    homes = near.withColumn("is_near", F.lit(True)).unionByName(far.withColumn("is_near", F.lit(False))).groupBy("record_id").agg(
+        F.collect_set(F.when(F.col("is_near"), F.col("capture_id"))).alias("near"), F.collect_set("capture_id").alias("all"))
+    homes = homes.select("record_id", F.explode(F.when(F.size("near") > 0, F.col("near")).otherwise(F.col("all"))).alias("key"))
+    tied = other.select("record_id", "record_type", fields.alias("r")).join(homes, "record_id")
     by_capture = tied.groupBy("key").agg(
         F.min_by("r", F.when(F.col("record_type") == "request", F.col("r.record_id"))).alias("request"),
         F.collect_set(F.when(F.col("record_type") == "metadata", F.col("r"))).alias("metadata"))
@@ -181,9 +189,9 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to WARC archives, read them back and list the assembled captures."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
-    records = read_archives(archive_pages(pages, new_output_dir(spark, "warc")))
+    records = stored(read_archives(archive_pages(pages, new_output_dir(spark, "warc"))).drop("payload"), "warc-records")
     page_of = lambda uri: F.expr(f"try_cast(split_part({uri}, ':', 3) as bigint)")
-    return assemble_transactions(records.drop("payload")).select(
+    return assemble_transactions(records).select(
         page_of("capture_id").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.record_type").alias("record_type"),
         page_of("response.refers_to").alias("refers_to"), F.col("response.target_uri").alias("url"),

@@ -1,6 +1,7 @@
 """Text operators on small rows; all texts, addresses and numbers are made up for the tests."""
 
 import hashlib
+import io
 import random
 
 import numpy as np
@@ -120,6 +121,18 @@ def test_archives_read_back(spark, tmp_path):
     assert hashlib.sha1(found["2"].response.payload).digest() == hashlib.sha1("<p>é</p>".encode()).digest()
 
 
+def test_records_tied_from_either_side(spark):
+    """A made-up archive: one response names its request and metadata, another is named by its request."""
+    ties = [("response", "a", ["a:q", "a:m"]), ("request", "a:q", []), ("metadata", "a:m", []),
+            ("response", "b", []), ("request", "b:q", ["b"]), ("metadata", "b:m", ["b:q"]), ("response", "c", [])]
+    archive = "".join(f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n" + "".join(
+        f"WARC-Concurrent-To: <{to}>\r\n" for to in tied) + "Content-Length: 0\r\n\r\n\r\n\r\n" for kind, name, tied in ties)
+    records = spark.createDataFrame(list(warc.parse_archive(io.BytesIO(archive.encode()))), warc.RECORD)
+    found = {r.capture_id: (r.request and r.request.record_id, [m.record_id for m in r.metadata])
+             for r in warc.assemble_transactions(records).collect()}
+    assert found == {"a": ("a:q", ["a:m"]), "b": ("b:q", ["b:m"]), "c": (None, [])}
+
+
 @pytest.fixture(scope="module")
 def learned(spark):
     words = {"en": "the and with house river", "de": "und der mit haus fluss", "fr": "les avec maison dans une"}
