@@ -160,6 +160,15 @@ def test_training_run_beats_the_mean_and_numbers_the_next_version(spark, root):
     assert (r["n_train"], r["n_valid"]) == (train.count(), valid.count())
 
 
+def test_trials_count_with_their_best_round(spark, root):
+    fitted, train, valid = training.encoded_pair(spark, root, 2024, 1)
+    bins = training.category_bins(fitted)
+    r = training.run_trials(train, valid, 1, 42, 12, max_bins=bins, patience=3)[0]
+    again = training._fit_trial(train, r, r["rounds"], 42, bins)
+    assert 1 <= r["rounds"] <= 12
+    assert abs(training._metrics(again, valid)["rmse"] - r["rmse"]) < 1e-6
+
+
 def test_prediction_drift_by_day_matches_numpy(spark, root):
     log = pq.read_table(os.path.join(root, "prediction_log.parquet")).to_pandas()
     ts = log["prediction_timestamp"]
