@@ -55,7 +55,7 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                    partition_cols: Sequence[str] = (), buckets: int | None = None,
-                   suffix: str = "_cum", tiebreak: Sequence[str] = ()) -> DataFrame:
+                   suffix: str = "_cum", tiebreak: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
     """Add inclusive cumulative sums of ``sum_cols`` in ``order_col`` order.
 
     ``df`` should hold one row per (partition, value); rows that tie on the
@@ -65,7 +65,12 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     bucket. The result keeps every input column and adds ``<col><suffix>``
     for each summed column. The bucket count defaults to the session's
     shuffle parallelism (at least 64), so it grows with the cluster.
+
+    ``few_groups`` says that the number of groups is fixed, as for columns or
+    class labels. Their bucket edges are then broadcast: a plain join would
+    send all rows of a group to one task.
     """
+    small = bounded_broadcast if few_groups else lambda side: side
     parts = list(partition_cols)
     if buckets is None:
         shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -73,7 +78,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     probs = [i / buckets for i in range(1, buckets)]
     edges = (df.groupBy(*parts) if parts else df.groupBy())
     edges = edges.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_edges"))
-    with_edges = df.join(edges, on=parts, how="inner") if parts else attach_row(df, edges)
+    with_edges = df.join(small(edges), on=parts, how="inner") if parts else attach_row(df, edges)
     bucketed = with_edges.withColumn(
         "_bucket",
         F.size(F.filter("_edges", lambda e: e < F.col(order_col).cast("double")))).drop("_edges")
@@ -81,7 +86,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     w_off = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, "_bucket", *[
         F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
-    joined = bucketed.join(offsets, on=[*parts, "_bucket"], how="inner")
+    joined = bucketed.join(small(offsets), on=[*parts, "_bucket"], how="inner")
     w_in = (Window.partitionBy(*parts, "_bucket").orderBy(order_col, *tiebreak)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined.select(*df.columns, *[
@@ -103,7 +108,7 @@ def zero_if_undefined(num: Column, den: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    out: str = "quantiles") -> DataFrame:
+                    out: str = "quantiles", few_groups: bool = False) -> DataFrame:
     """Exact quantiles with linear interpolation per group, without gathering a group.
 
     The quantile q of n sorted values is read at 0-based position
@@ -114,18 +119,19 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     a few rows per group, so the pick is a join against a small side. Returns
     ``by`` columns, ``n`` and an array ``out`` in the order of ``probs``;
     nulls and NaN are ignored and groups without values are absent.
+    ``few_groups`` is that of ``running_totals``.
     """
     parts = list(by)
     v = F.col(value).cast("double")
     vals = df.where(v.isNotNull() & ~F.isnan(v)).select(*parts, v.alias("_v"))
     counts = vals.groupBy(*parts, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(counts, "_v", ["_c"], partition_cols=parts)
+    cum = running_totals(counts, "_v", ["_c"], partition_cols=parts, few_groups=few_groups)
     sizes = counts.groupBy(*parts).agg(F.sum("_c").alias("n"))
     wanted = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(q)).alias("_q")) for i, q in enumerate(probs)])
     pos = sizes.select(*parts, "n", F.inline(wanted)).withColumn("_h", (F.col("n") - 1) * F.col("_q"))
     ranks = pos.select(*parts, "n", "_i", (F.col("_h") - F.floor("_h")).alias("_frac"),
                        F.posexplode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_side", "_r"))
-    joined = (cum.join(ranks, on=parts, how="inner") if parts
+    joined = (cum.join(bounded_broadcast(ranks) if few_groups else ranks, on=parts, how="inner") if parts
               else attach_row(cum, ranks.groupBy().agg(F.collect_list(F.struct(*ranks.columns)).alias("_rk")))
               .select("*", F.inline("_rk")).drop("_rk"))
     picked = joined.where((F.col("_c_cum") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_c_cum")))

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.common import attach_row, exact_quantiles, running_totals
+from kiln.operators.common import attach_row, bounded_broadcast, exact_quantiles, running_totals
 
 REFERENCE, CURRENT = "reference", "current"
 # Shares below this are raised to it before the PSI logarithm.
@@ -69,7 +69,7 @@ def ks_test(long: DataFrame) -> DataFrame:
         F.count_if(F.col("side") == REFERENCE).alias("c_ref"),
         F.count_if(F.col("side") == CURRENT).alias("c_cur"))
     totals = counts.groupBy("column").agg(F.sum("c_ref").alias("n_ref"), F.sum("c_cur").alias("n_cur"))
-    cum = running_totals(counts, "value", ["c_ref", "c_cur"], partition_cols=["column"])
+    cum = running_totals(counts, "value", ["c_ref", "c_cur"], partition_cols=["column"], few_groups=True)
     gaps = cum.join(totals, on="column").select(
         "column", "n_ref", "n_cur",
         F.abs(F.col("c_ref_cum") / F.col("n_ref") - F.col("c_cur_cum") / F.col("n_cur")).alias("gap"))
@@ -152,7 +152,7 @@ def chi_square(long: DataFrame) -> DataFrame:
 def decile_edges(long: DataFrame, probs=tuple(i / 10 for i in range(1, 10))) -> DataFrame:
     """Per column, the reference percentiles (linear interpolation), duplicates removed."""
     ref = long.where(F.col("side") == REFERENCE)
-    return exact_quantiles(ref, "value", list(probs), by=["column"], out="_q").select(
+    return exact_quantiles(ref, "value", list(probs), by=["column"], out="_q", few_groups=True).select(
         "column", F.array_distinct("_q").alias("edges"))
 
 
@@ -160,9 +160,9 @@ def binned_shares(long: DataFrame, edges: DataFrame) -> DataFrame:
     """Shares of each side per right-closed bin (-inf, e1], (e1, e2], ..., (e_last, inf).
 
     Every bin is reported, empty ones with share 0. ``edges`` has one row
-    per column, so the join is bounded by the number of columns.
+    per column, so it is broadcast and the rows stay where they are.
     """
-    tagged = long.join(edges, on="column").withColumn(
+    tagged = long.join(bounded_broadcast(edges), on="column").withColumn(
         "bin", F.size(F.filter("edges", lambda e: e < F.col("value"))))
     counts = tagged.groupBy("column", "bin").agg(
         F.count_if(F.col("side") == REFERENCE).alias("c_ref"),

@@ -172,3 +172,14 @@ def fold_summary(scores: DataFrame, fold: str, metrics: Sequence[str], count_col
     cols = [fold, *count_cols, *metrics]
     return scores.select(*cols).unionByName(mean_row.select(*cols)).unionByName(std_row.select(*cols))
 
+
+def class_report(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """``label``, ``support``, ``precision``, ``recall`` and ``f1`` of every class among the actual labels; 0/0 counts as 0."""
+    cells = df.groupBy(F.col(actual).alias("a"), F.col(predicted).alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    right = F.sum(F.when(F.col("a") == F.col("p"), F.col("n")).otherwise(0))
+    rows = cells.groupBy(F.col("a").alias("label")).agg(F.sum("n").alias("support"), right.alias("tp"))
+    columns = cells.groupBy(F.col("p").alias("label")).agg(F.sum("n").alias("n_predicted"))
+    both = rows.join(columns, "label", "left")
+    scored = both.select(F.col("label").cast("int").alias("label"), "support", zero_if_undefined(F.col("tp"), F.col("n_predicted")).alias("precision"),
+                         zero_if_undefined(F.col("tp"), F.col("support")).alias("recall"))
+    return scored.withColumn("f1", zero_if_undefined(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))

@@ -68,7 +68,7 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
               for i, c in enumerate(cols)]
     moments = _reshape(wide, fields)
     long = stack_columns(df.select(*cols), cols, "column", "value")
-    quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column"], out="_q")
+    quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column"], out="_q", few_groups=True)
     return (moments.join(quarts.drop("n"), on="column", how="left")
             .select("column", "count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ARCHIVING_STAGES = ("Staging", "Production")
+EVENT_SCHEMA = ("seq bigint, ts timestamp_ntz, name string, action string, version int, run_id string, stage string, "
+                "archive_existing boolean, alias string, path string, description string, tags map<string,string>")
 
 
 def model_versions(events: DataFrame) -> DataFrame:
@@ -34,9 +36,12 @@ def _valid_transitions(events: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("seq") > F.col("_reg_seq"))
 
 
-def current_stages(events: DataFrame) -> DataFrame:
-    """Stage of every registered version after replaying transitions in ``seq`` order."""
-    versions = model_versions(events)
+def current_stages(events: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Stage of every registered version after replaying transitions in ``seq`` order.
+
+    ``versions`` defaults to those the events register.
+    """
+    versions = model_versions(events) if versions is None else versions
     valid = _valid_transitions(events, versions)
     last = valid.groupBy("name", "version").agg(
         F.max_by("stage", "seq").alias("_stage"), F.max("seq").alias("_seq"))
@@ -81,3 +86,25 @@ def resolve_models(events: DataFrame, refs=("latest", "Production", "Staging", "
     known = versions.select("name", "version", "path", F.lit(True).alias("known"))
     return (chosen.join(known, on=["name", "version"], how="left")
             .select("name", "ref", F.when(F.col("known"), F.col("version")).alias("version"), "path"))
+
+
+def stage_history(events: DataFrame) -> DataFrame:
+    """Stages as validity intervals: ``name``, ``version``, ``stage``, ``since`` and ``until`` (null: to this day).
+
+    The state at a time is the replay, in ``seq`` order, of the events dated up
+    to then. ``ts`` need not follow ``seq``, so it is replayed for each time at
+    which an event of that name is dated. This costs the square of the number of
+    events per name, which are a person's or a job's decisions, never data rows.
+    A version has no interval before its register event.
+    """
+    points = events.select("name", F.col("ts").alias("since")).distinct()
+    key = F.struct("name", "since").alias("name")
+
+    def known_by(rows: DataFrame, dated: str) -> DataFrame:
+        seen = rows.join(points, "name").where(F.col(dated) <= F.col("since"))
+        return seen.select(key, *[c for c in rows.columns if c != "name"])
+
+    states = current_stages(known_by(events, "ts"), known_by(model_versions(events), "registered_at"))
+    states = states.select("name.name", "version", "stage", "name.since")
+    until = F.lead("since").over(Window.partitionBy("name", "version").orderBy("since"))
+    return states.withColumn("until", until)

@@ -7,20 +7,22 @@ moments: per route g the means ``mx_g`` and ``my_g``, and one shared slope
     slope = sum (x - mx_g) (y - my_g) / sum (x - mx_g)^2
 
 over all training rows. A prediction is ``my_g + slope * (x - mx_g)``; a route
-absent from training uses the overall means instead. The fit is two grouped
-aggregates and one join, so it scales with the number of rows without ever
-materialising a one-hot matrix. The sums are centred per route (a second
-pass) rather than expanded, which keeps full precision when distances are
-large.
+absent from training uses the overall means instead. One grouped aggregate
+yields means, variance and covariance per route, which are centred sums and so
+keep full precision when distances are large; the slope and overall means
+follow from these few rows. No one-hot matrix is built, and no training row
+is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.bundles import load_tables, save_tables
 from kiln.operators.common import attach_row
 
 
@@ -35,6 +37,21 @@ class RouteModel:
     y_col: str = "duration"
 
 
+def route_moments(rows: DataFrame, keys: Sequence[str], x: str = "trip_distance", y: str = "duration") -> DataFrame:
+    """Per group: rows, means, and population variance of x and covariance of x and y."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean_distance"), F.avg(y).alias("mean_duration"),
+                                   F.var_pop(x).alias("_var"), F.covar_pop(x, y).alias("_cov"))
+
+
+def overall_statistics() -> list[Column]:
+    """Aggregates that turn the moments of all routes into row count, means and shared slope."""
+    weighted = lambda c: F.sum(F.col("n") * F.col(c))
+    return [F.coalesce(F.sum("n"), F.lit(0)).alias("n_train"),
+            F.try_divide(weighted("mean_distance"), F.sum("n")).alias("mean_distance_all"),
+            F.try_divide(weighted("mean_duration"), F.sum("n")).alias("mean_duration_all"),
+            F.try_divide(weighted("_cov"), weighted("_var")).alias("slope")]
+
+
 def training_rows(cleaned: DataFrame, route: str = "PU_DO", x: str = "trip_distance") -> DataFrame:
     return cleaned.where(F.col(route).isNotNull() & F.col(x).isNotNull())
 
@@ -43,21 +60,9 @@ def fit_route_model(train: DataFrame, route: str = "PU_DO", x: str = "trip_dista
                     y: str = "duration") -> RouteModel:
     """Fit on rows with non-null route, x and y."""
     rows = train.where(F.col(route).isNotNull() & F.col(x).isNotNull() & F.col(y).isNotNull())
-    routes = rows.groupBy(route).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("mean_distance"),
-        F.avg(y).alias("mean_duration"))
-    # Route count is bounded by the zone domain, not the row count; adaptive
-    # execution broadcasts it when it is small and shuffles otherwise.
-    centred = rows.join(routes.select(route, "mean_distance", "mean_duration"), on=route)
-    dx = F.col(x) - F.col("mean_distance")
-    dy = F.col(y) - F.col("mean_duration")
-    overall = centred.agg(
-        F.count(F.lit(1)).alias("n_train"),
-        F.avg(x).alias("mean_distance_all"),
-        F.avg(y).alias("mean_duration_all"),
-        F.try_divide(F.sum(dx * dy), F.sum(dx * dx)).alias("slope"))
-    return RouteModel(routes=routes, overall=overall, route_col=route, x_col=x, y_col=y)
+    moments = route_moments(rows, [route], x, y)
+    return RouteModel(routes=moments.select(route, "n", "mean_distance", "mean_duration"), overall=moments.agg(*overall_statistics()),
+                      route_col=route, x_col=x, y_col=y)
 
 
 def route_table(model: RouteModel) -> DataFrame:
@@ -84,3 +89,15 @@ def predict_route_model(model: RouteModel, df: DataFrame, route: str | None = No
     if keep_seen_flag:
         result = result.withColumn("_seen", F.col("_route").isNotNull())
     return result.drop("_route", "_mx", "_my", "mean_distance_all", "mean_duration_all", "slope")
+
+
+def store_route_model(model: RouteModel, path: str, metadata: dict) -> str:
+    """Keep a fitted model, which is also its encoding of routes, and its metadata as one bundle."""
+    columns = {"route_col": model.route_col, "x_col": model.x_col, "y_col": model.y_col}
+    return save_tables(path, {"routes": model.routes, "overall": model.overall}, {**metadata, **columns})
+
+
+def load_route_model(spark: SparkSession, path: str) -> tuple[RouteModel, dict]:
+    """A stored model and its metadata; a missing part raises ``FileNotFoundError``."""
+    tables, metadata = load_tables(spark, path)
+    return RouteModel(tables["routes"], tables["overall"], *(metadata[k] for k in ("route_col", "x_col", "y_col"))), metadata

@@ -6,10 +6,12 @@ paths. Repeated rows of one run id are copies and are collapsed first.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.common import distinct_by
+from kiln.operators.common import distinct_by, running_totals
 
 
 def unique_runs(runs: DataFrame) -> DataFrame:
@@ -35,6 +37,22 @@ def search_runs(runs: DataFrame, experiment: str, limit: int = 10, params=("lear
     return top.select(F.row_number().over(Window.orderBy("rmse", "run_id")).alias("rank"), *ordered.columns)
 
 
+def runs_with_tags(runs: DataFrame, experiments: Sequence[str], tags: Mapping[str, str]) -> DataFrame:
+    """Runs of the given experiments that have every given tag with exactly that value, ranked by RMSE.
+
+    Runs without an RMSE come last, ties are ordered by run id. Ranks come from
+    running totals over ranges of the RMSE, so no task sorts all runs.
+    """
+    rows = unique_runs(runs).where(F.col("experiment").isin(*experiments))
+    for name, value in tags.items():
+        rows = rows.where(F.try_element_at("tags", F.lit(name)) == F.lit(value))
+    found = rows.select("run_id", "experiment", "parent_run_id", "run_name", "status", metric("rmse").alias("rmse"),
+                        metric("mae").alias("mae"), F.try_element_at("tags", F.lit("trial_number")).alias("trial_number"))
+    keyed = found.withColumn("_order", F.coalesce("rmse", F.lit(float("inf")))).withColumn("_row", F.lit(1))
+    ranked = running_totals(keyed, "_order", ["_row"], tiebreak=["run_id"])
+    return ranked.select(F.col("_row_cum").cast("int").alias("rank"), *found.columns)
+
+
 def list_experiments(runs: DataFrame) -> DataFrame:
     """One summary row per experiment: runs, top-level and child runs, statuses, time span."""
     r = unique_runs(runs)

@@ -35,10 +35,11 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int
     key) and the row at 1-based position r gets fold ``(r - 1) mod k``, so
     per class the fold sizes differ by at most one. The positions come from
     a bucketed running count, not a window over a whole class (a class can
-    hold half of all rows).
+    hold half of all rows). Class labels are few, so their bucket edges are
+    broadcast.
     """
     keyed = df.withColumn("_u", seeded_uniform(seed, key)).withColumn("_one", F.lit(1))
-    ranked = running_totals(keyed, "_u", ["_one"], partition_cols=[label], tiebreak=[key])
+    ranked = running_totals(keyed, "_u", ["_one"], partition_cols=[label], tiebreak=[key], few_groups=True)
     return ranked.withColumn("fold", ((F.col("_one_cum") - 1) % k).cast("int")).drop("_u", "_one", "_one_cum")
 
 

@@ -13,6 +13,7 @@ from kiln.operators import preprocess as pp
 from kiln.operators import profile
 from kiln.operators import timeseries as ts
 from kiln.operators.common import distinct_by
+from kiln.operators.forecasting import forecast_series, read_trees
 from kiln.operators.metrics import fold_summary, regression_metrics
 from kiln.operators.models import (
     assemble,
@@ -21,7 +22,8 @@ from kiln.operators.models import (
     linear_regressor,
 )
 from kiln.operators.splits import expanding_fold_membership, expanding_folds, temporal_holdout
-from kiln.sources.tables import read_table
+from kiln.session import new_output_dir
+from kiln.sources.tables import read_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -156,6 +158,63 @@ def demand_forecast_job(spark: SparkSession, root: str, models=("random_forest",
                                           "r2 double, mape double, n_mape_skipped bigint")
 
 
+def forecast_demand_horizon(spark: SparkSession, root: str, rounds: int = 200, depth: int = 6, rate: float = 0.1) -> DataFrame:
+    """Forecast each series' last 90 days from what was known before them.
+
+    Boosting is fitted on all training days. Then every series is rolled
+    forward day by day: lags that reach past its last training day take the
+    forecasts, gap days included. Calendar, weather, campaign and price of a day
+    count as known. Logs the error per horizon day.
+    """
+    data = temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS)
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+    prep = pp.fit_preprocessing(train.where(F.col(TARGET).isNotNull()), FEATURES, [])
+    filled = lambda df, cols: df.select(*[c for c in df.columns if c not in cols], *[pp.imputed(prep, c).alias(c) for c in cols])
+    model = boosted_regressor(_vectors(filled(train, FEATURES)).coalesce(spark.sparkContext.defaultParallelism).cache(), TARGET, rounds=rounds, depth=depth, rate=rate)
+    trees = read_trees(spark, model, f"{new_output_dir(spark, 'demand_horizon')}/model")
+    bounds = data.groupBy(*KEYS).agg(F.max(F.when(F.col("split") == "train", F.col(DATE))).alias("last_train"), F.max(DATE).alias("last_day"))
+    bounds = bounds.where("last_day > last_train")
+    days = bounds.select(*KEYS, F.explode(F.sequence(F.date_add("last_train", 1), F.col("last_day"))).alias(DATE))
+    cal = calendar_columns(DATE)
+    future = days.join(test.select(*KEYS, DATE, *EXOGENOUS), [*KEYS, DATE], "left").select(*KEYS, DATE, *EXOGENOUS, *[cal[c].alias(c) for c in CALENDAR])
+    history = demand_rows(spark, root).join(bounds, KEYS).where(F.col(DATE) <= F.col("last_train")).where(F.col(TARGET).isNotNull())
+    ahead = forecast_series(history, filled(future, [*CALENDAR, *EXOGENOUS]), *KEYS, DATE, TARGET, FEATURES, trees, prep.medians)
+    out = f"{new_output_dir(spark, 'demand_horizon')}/forecasts"
+    write_parquet(test.select(*KEYS, DATE, TARGET).join(ahead, [*KEYS, DATE]), out)
+    found = spark.read.parquet(out).select(*KEYS, DATE, "horizon", TARGET, "forecast")
+    for r in regression_metrics(found, TARGET, "forecast", by=["horizon"]).orderBy("horizon").collect():
+        log.info("horizon %d: MAE %.3f, RMSE %.3f", r["horizon"], r["mae"], r["rmse"])
+    return found
+
+
+# Feature sets: all but the yearly position, and what each leaves out of them.
+FEATURE_SETS = {"all": [], "no_lags": LAGS, "no_weather": ["temperature"]}
+
+
+def compare_demand_feature_sets(spark: SparkSession, root: str, rounds: int = 200, depth: int = 6, rate: float = 0.1) -> DataFrame:
+    """Error of the boosted demand model with all features, without lags and without weather.
+
+    The sets are fitted at the same time as independent Spark jobs over the same cached rows.
+    """
+    data = temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull())
+    train, test = (df.cache() for df in _impute(data.where("split = 'train'"), data.where("split = 'test'")))
+
+    def score(left_out: list[str]) -> tuple:
+        cols = [c for c in CORRELATION_FEATURES if c not in left_out]
+        vectors = lambda df: assemble(df, cols).select(F.col(TARGET).cast("double").alias(TARGET), "features")
+        model = boosted_regressor(vectors(train), TARGET, rounds=rounds, depth=depth, rate=rate)
+        m = _evaluate(model, vectors(test)).first()
+        return len(cols), train.count(), m["n"], m["mae"], m["rmse"], m["r2"]
+
+    with ThreadPoolExecutor(max_workers=len(FEATURE_SETS)) as pool:
+        rows = dict(zip(FEATURE_SETS, pool.map(score, FEATURE_SETS.values()), strict=True))
+    train.unpersist()
+    test.unpersist()
+    rmse = rows["all"][4]
+    return spark.createDataFrame([(name, *r, 100 * (r[4] - rmse) / rmse) for name, r in rows.items()], (
+        "feature_set string, n_features int, n_train bigint, n_test bigint, mae double, rmse double, r2 double, rmse_change_pct double"))
+
+
 def demand_feature_importance(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """Normalised importance of each feature in the holdout-trained forest, top ``top``."""
     train, _ = holdout_frames(spark, root)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kiln.operators import prediction_log as pl
@@ -18,7 +17,7 @@ from kiln.operators.metrics import (
 )
 from kiln.operators.common import exact_quantiles
 from kiln.session import new_output_dir
-from kiln.sources.tables import read_table, write_parquet
+from kiln.sources.tables import path_exists, read_table, write_parquet
 
 # A trip longer than this many minutes is "long" for the long-trip alarm.
 LONG_TRIP_MINUTES = 30.0
@@ -95,14 +94,18 @@ def version_stats(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_prediction_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Repair the log after reruns: one copy of every duplicated row group.
 
-    The repaired log is written partitioned by batch; only batches that held
-    copies differ from the input. Returns the kept rows.
+    Only batches that hold copies are rewritten, each to a partition of its
+    own; readers take these from there and all others from the log. A log that
+    is itself partitioned by batch is repaired in place by
+    ``rewrite_duplicated_batches``.
     """
-    log = _log(spark, root)
-    kept = pl.dedupe_log(log)
-    out = output or f"{new_output_dir(spark, 'repaired_log')}/log"
-    write_parquet(kept, out, partition_by=["batch_id"])
-    return spark.read.parquet(out).select(*pl.LOG_COLUMNS)
+    log = _log(spark, root).select(*pl.LOG_COLUMNS)
+    out = output or new_output_dir(spark, "repaired_log")
+    write_parquet(pl.duplicated_batches(log), f"{out}/affected")
+    affected = spark.read.schema("batch_id string").parquet(f"{out}/affected")
+    write_parquet(pl.dedupe_log(log.join(affected, "batch_id", "left_semi").select(log.columns)), f"{out}/batches", partition_by=["batch_id"])
+    repaired = spark.read.schema(log.schema).parquet(f"{out}/batches")
+    return log.join(affected, "batch_id", "left_anti").select(log.columns).unionByName(repaired)
 
 
 def rewrite_duplicated_batches(spark: SparkSession, log_path: str, staging: str | None = None) -> int:
@@ -145,13 +148,10 @@ def merge_outcome_slice(spark: SparkSession, table: str, arriving: DataFrame, st
         "id_block", F.floor(F.col("prediction_id") / F.lit(block)).cast("long"))
     write_parquet(reduced, f"{staging}/slice")
     incoming = spark.read.parquet(f"{staging}/slice")
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:
-        stored = None
-    if stored is None:
+    if not path_exists(spark, table):
         write_parquet(incoming, table, partition_by=["id_block"])
         return
+    stored = spark.read.schema(incoming.schema).parquet(table)
     touched = incoming.select("id_block").distinct()
     current = stored.join(touched, on="id_block", how="left_semi")
     merged = pl.merge_outcomes(current.drop("id_block"), incoming.drop("id_block")).withColumn(
@@ -164,7 +164,8 @@ def merge_outcomes(spark: SparkSession, root: str, output: str | None = None,
                    slice_by: str = "month") -> DataFrame:
     """Upsert outcomes slice by slice into a label table, one current value per prediction.
 
-    Outcomes are taken in arrival slices (calendar months of ``observed_at``)
+    Outcomes are taken in arrival slices (calendar months of ``observed_at``,
+    a range that the scan can skip files by)
     and each is merged into the stored table by ``merge_outcome_slice``.
     Returns the final table with a flag telling whether the prediction id is
     in the log.
@@ -175,7 +176,8 @@ def merge_outcomes(spark: SparkSession, root: str, output: str | None = None,
     slices = [r[0] for r in outcomes.select(F.date_trunc(slice_by, "observed_at").alias("s"))
               .distinct().orderBy("s").collect()]
     for i, start in enumerate(slices):
-        arriving = outcomes.where(F.date_trunc(slice_by, "observed_at") == F.lit(start))
+        end = slices[i + 1] if i + 1 < len(slices) else dt.datetime.max
+        arriving = outcomes.where((F.col("observed_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("observed_at") < F.lit(end).cast("timestamp_ntz")))
         merge_outcome_slice(spark, table, arriving, f"{out}/staging/{i:04d}")
     if slices:
         current = spark.read.parquet(table).drop("id_block")

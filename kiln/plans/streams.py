@@ -15,16 +15,23 @@ from kiln.streaming.request_scoring import score_requests
 
 
 def score_request_stream(spark: SparkSession, root: str, model_name: str = MODEL_NAME,
-                         model_version: str = MODEL_VERSION) -> DataFrame:
-    """Stream the posted requests: validate, score accepted trips, write responses and rejects."""
-    out = new_output_dir(spark, "request_stream")
+                         model_version: str = MODEL_VERSION, output: str | None = None) -> DataFrame:
+    """Stream the posted requests: validate, score accepted trips, write responses and rejects.
+
+    Results and progress lie below ``output``. A further call with the same
+    folder goes on where the last one ended.
+    """
+    out = output or new_output_dir(spark, "request_stream")
     model = route_model_of_month(spark, root)
     return score_requests(spark, root, model, model_name, model_version, f"{out}/out", f"{out}/checkpoint")
 
 
-def monitor_prediction_stream(spark: SparkSession, root: str, baseline=(2024, 1)) -> DataFrame:
-    """Stream the prediction log into daily duration-band shares; closed days are compared with a baseline."""
-    out = new_output_dir(spark, "log_monitor")
+def monitor_prediction_stream(spark: SparkSession, root: str, baseline=(2024, 1), output: str | None = None) -> DataFrame:
+    """Stream the prediction log into daily duration-band shares; closed days are compared with a baseline.
+
+    A further call with the same ``output`` goes on where the last one ended.
+    """
+    out = output or new_output_dir(spark, "log_monitor")
     start = dt.datetime(*baseline, 1)
     end = dt.datetime(baseline[0] + (baseline[1] == 12), baseline[1] % 12 + 1, 1)
     base = baseline_shares(read_table(spark, root, "prediction_log"), start, end)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.operators import registry, runs
+from kiln.operators.prediction_log import PRED, TS, latest_outcomes
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table, write_parquet
 
@@ -25,6 +30,12 @@ def search_runs(spark: SparkSession, root: str, experiment: str = TUNING, limit:
     return runs.search_runs(_runs(spark, root), experiment, limit)
 
 
+def search_runs_by_tag(spark: SparkSession, root: str, experiments: Sequence[str] = (TUNING, "trip-duration-forest"),
+                       tags: Mapping[str, str] = MappingProxyType({"developer": "dev-ana"})) -> DataFrame:
+    """Every run of several experiments that carries the given tags, best RMSE first."""
+    return runs.runs_with_tags(_runs(spark, root), experiments, tags)
+
+
 def list_experiments(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per experiment."""
     return runs.list_experiments(_runs(spark, root))
@@ -79,6 +90,39 @@ def resolve_models(spark: SparkSession, root: str) -> DataFrame:
     return registry.resolve_models(_events(spark, root))
 
 
+def model_release_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One line per registered version: stage, error in training, and error on the trips it scored.
+
+    The log is joined to its outcomes by prediction id and summed up per
+    version before it meets the registry.
+    """
+    events = _events(spark, root)
+    released = registry.model_versions(events).select("name", "version", "run_id").join(registry.current_stages(events), ["name", "version"])
+    offline = runs.unique_runs(_runs(spark, root)).select("run_id", runs.metric("rmse").alias("offline_rmse"))
+    log = read_table(spark, root, "prediction_log").select("id", "model_name", "model_version", PRED)
+    observed = latest_outcomes(read_table(spark, root, "outcomes")).select(F.col("prediction_id").alias("id"), F.col("observed_duration_minutes").alias("y"))
+    error = F.col("y") - F.col(PRED)
+    live = log.join(observed, "id", "left").groupBy(F.col("model_name").alias("name"), F.col("model_version").alias("_text")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count("y").alias("n_observed"),
+        F.sqrt(F.avg(error * error)).alias("live_rmse"), F.avg(F.abs(error)).alias("live_mae"))
+    found = released.withColumn("_text", F.col("version").cast("string")).join(live, ["name", "_text"], "left").join(offline, "run_id", "left")
+    return found.select(
+        "name", "version", "stage", "run_id", "offline_rmse", F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
+        F.coalesce("n_observed", F.lit(0)).alias("n_observed"), "live_rmse", "live_mae", (F.col("live_rmse") - F.col("offline_rmse")).alias("rmse_gap"))
+
+
+def audit_scoring_stages(spark: SparkSession, root: str) -> DataFrame:
+    """The stage each scored batch claims, against the stage the registry gave its model version at that time."""
+    batch = ["batch_id", TS, "model_name", "model_version", "model_stage"]
+    scored = read_table(spark, root, "prediction_log").groupBy(*batch).agg(F.count(F.lit(1)).alias("n"))
+    history = registry.stage_history(_events(spark, root)).select(
+        F.col("name").alias("_name"), F.col("version").cast("string").alias("_version"), F.col("stage").alias("registry_stage"), "since", "until")
+    then = ((F.col("model_name") == F.col("_name")) & (F.col("model_version") == F.col("_version"))
+            & (F.col(TS) >= F.col("since")) & (F.col("until").isNull() | (F.col(TS) < F.col("until"))))
+    return scored.join(history, then, "left").select(
+        *batch, "n", "registry_stage", F.coalesce(F.col("registry_stage") == F.col("model_stage"), F.lit(False)).alias("agrees"))
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 _RUNS = "r AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY run_id) = 1)"
@@ -152,3 +196,13 @@ UNION ALL
 SELECT run_id, 'tag', e.key, e.value, CAST(NULL AS DOUBLE) FROM t, unnest(map_entries(tags)) u(e)
 UNION ALL
 SELECT run_id, 'artifact', a, CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE) FROM t, unnest(artifacts) u(a)"""
+
+
+RUNS_BY_TAG_SQL = f"""WITH {_RUNS},
+m AS (SELECT *, CASE WHEN NOT isnan(metrics['rmse']) AND lower(CAST(metrics['rmse'] AS VARCHAR)) <> 'nan' THEN metrics['rmse'] END AS e
+      FROM r WHERE experiment IN ('trip-duration-tuning', 'trip-duration-forest') AND tags['developer'] = 'dev-ana')
+SELECT CAST(row_number() OVER (ORDER BY e NULLS LAST, run_id) AS INTEGER) AS rank, run_id, experiment, parent_run_id,
+       run_name, status, e AS rmse,
+       CASE WHEN lower(CAST(metrics['mae'] AS VARCHAR)) <> 'nan' THEN metrics['mae'] END AS mae,
+       tags['trial_number'] AS trial_number
+FROM m"""

@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.functions.columns import batch_key, month_label, next_month
+from kiln.functions.columns import batch_key, cross_key, month_label, next_month
 from kiln.operators import preparation as prep
 from kiln.operators import profile
 from kiln.operators.common import bounded_broadcast
 from kiln.operators.metrics import regression_metrics
 from kiln.operators.prediction_log import batch_summary, log_statistics, stamp_batch
-from kiln.operators.route_model import fit_route_model, predict_route_model, route_table, training_rows
+from kiln.operators.route_model import (
+    fit_route_model,
+    overall_statistics,
+    predict_route_model,
+    route_moments,
+    route_table,
+    training_rows,
+)
 from kiln.operators.validation import row_errors, validate_rows
 from kiln.session import new_output_dir
 from kiln.sources.manifest import manifest, write_manifest
@@ -63,7 +70,8 @@ def prepare_trip_dataset(spark: SparkSession, root: str, year: int = 2024, month
     table = f"{out}/table"
     write_parquet(cleaned.withColumn("year", F.lit(year)).withColumn("month", F.lit(month)),
                   table, partition_by=["year", "month"])
-    stored = (spark.read.parquet(table)
+    schema = cleaned.withColumn("year", F.lit(year)).withColumn("month", F.lit(month)).schema
+    stored = (spark.read.schema(schema).parquet(table)
               .where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month"))
     label = month_label(year, month)
     write_manifest(manifest(stored, "batch_month", label), f"{out}/manifest/{label}")
@@ -208,13 +216,10 @@ def route_model_backtest(spark: SparkSession, root: str, year: int = 2024,
     train = cleaned.where(F.col("batch_month").isin(months) & F.col("PU_DO").isNotNull()
                           & F.col("trip_distance").isNotNull())
     x, y = "trip_distance", "duration"
-    routes = train.groupBy(F.col("batch_month").alias("train_month"), "PU_DO").agg(
-        F.avg(x).alias("mx"), F.avg(y).alias("my"))
-    centred = train.withColumnRenamed("batch_month", "train_month").join(routes, on=["train_month", "PU_DO"])
-    dx, dy = F.col(x) - F.col("mx"), F.col(y) - F.col("my")
-    overall = centred.groupBy("train_month").agg(
-        F.count(F.lit(1)).alias("n_train"), F.avg(x).alias("mx_all"), F.avg(y).alias("my_all"),
-        F.try_divide(F.sum(dx * dy), F.sum(dx * dx)).alias("slope"))
+    moments = route_moments(train.withColumnRenamed("batch_month", "train_month"), ["train_month", "PU_DO"], x, y)
+    routes = moments.select("train_month", "PU_DO", F.col("mean_distance").alias("mx"), F.col("mean_duration").alias("my"))
+    overall = moments.groupBy("train_month").agg(*overall_statistics()).withColumnsRenamed(
+        {"mean_distance_all": "mx_all", "mean_duration_all": "my_all"})
     test = (cleaned.where(F.col("PU_DO").isNotNull() & F.col("trip_distance").isNotNull())
             .withColumnRenamed("batch_month", "test_month").join(pairs, on="test_month"))
     scored = (test.join(overall, on="train_month")
@@ -299,23 +304,26 @@ def quality_over_time(spark: SparkSession, root: str, year: int = 2024) -> DataF
                          F.when(prev > 0, (F.col("rows") - prev) * 100.0 / prev).alias("volume_change_pct"))
 
 
-def score_month(spark: SparkSession, root: str, year: int = 2024, month: int = 2) -> DataFrame | None:
+def scorable_rows(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
+    """Rows of one monthly file that a route model can score: both zones and a finite distance, no duration needed."""
+    rows = read_month(spark, root, year, month)
+    d = F.col("trip_distance")
+    rows = rows.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & d.isNotNull()
+                      & (F.abs(d) != F.lit(float("inf"))))
+    return rows.select("trip_id", "PULocationID", "DOLocationID", "trip_distance",
+                       cross_key("PULocationID", "DOLocationID").alias("PU_DO"))
+
+
+def score_month(spark: SparkSession, root: str, year: int = 2024, month: int = 2) -> DataFrame:
     """Route-model predictions for every scorable row of one monthly file.
 
     The model is fitted on the previous month's cleaned rows, without which
-    nothing is scored; rows need both
-    zones and a finite distance but no duration (it is what is predicted).
+    nothing is scored.
     """
     py, pm = (year - 1, 12) if month == 1 else (year, month - 1)
     model = fit_route_model(route_training(spark, root, py, pm))
-    rows = read_month(spark, root, year, month)
-    d = F.col("trip_distance")
-    rows = rows.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & d.isNotNull()
-                      & (F.abs(d) != F.lit(float("inf"))))
-    keyed = rows.select("trip_id", "PULocationID", "DOLocationID", "trip_distance",
-                        F.concat(F.col("PULocationID").cast("string"), F.lit("_"),
-                                 F.col("DOLocationID").cast("string")).alias("PU_DO"))
-    return predict_route_model(model, keyed).drop("PU_DO").where(F.col("prediction").isNotNull())
+    scored = predict_route_model(model, scorable_rows(spark, root, year, month))
+    return scored.drop("PU_DO").where(F.col("prediction").isNotNull())
 
 
 def score_prediction_batch(spark: SparkSession, root: str, year: int = 2024, month: int = 2,

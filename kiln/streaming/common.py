@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+# Files a micro-batch takes at most, so that the first one doesn't hold a whole table.
+MAX_FILES = 100
+
+
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = MAX_FILES) -> DataFrame:
     """Read one table, a single file or a folder of part files, as a file stream with the table's own schema."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema

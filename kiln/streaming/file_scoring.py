@@ -12,11 +12,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from kiln.functions.columns import cross_key, month_label
-from kiln.operators.prediction_log import batch_summary
+from kiln.operators.prediction_log import TS, batch_summary
 from kiln.operators.route_model import RouteModel, predict_route_model
+from kiln.sources.tables import path_exists
 from kiln.streaming.common import run_available, write_epoch
 
 log = logging.getLogger(__name__)
@@ -32,10 +32,12 @@ def scorable(df: DataFrame) -> DataFrame:
 
 
 def score_landed_files(spark: SparkSession, landing: str, model: RouteModel, after: tuple[int, int],
-                       log_path: str, checkpoint: str, schema) -> DataFrame:
+                       log_path: str, checkpoint: str, schema, model_name: str = "trip-duration-route",
+                       model_version: str = "1") -> DataFrame:
     """Score every monthly file in ``landing`` newer than ``after`` into ``log_path``.
 
-    Returns the log rows written so far: trip id, batch id and prediction.
+    Log rows name the model and the time of scoring. Returns those written so
+    far: trip id, batch id and prediction.
     """
     cutoff = month_label(*after)
     routes = model.routes.cache()
@@ -44,10 +46,11 @@ def score_landed_files(spark: SparkSession, landing: str, model: RouteModel, aft
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = scorable(batch.where(F.col("batch_month") > F.lit(cutoff)))
-        keyed = rows.select("trip_id", "batch_month", "trip_distance",
+        keyed = rows.select("trip_id", "batch_month", "PULocationID", "DOLocationID", "trip_distance",
                             cross_key("PULocationID", "DOLocationID").alias("PU_DO"))
         scored = predict_route_model(fixed, keyed, out=PRED).select(
-            "trip_id", F.col("batch_month").alias("batch_id"), PRED).cache()
+            "trip_id", "PULocationID", "DOLocationID", "trip_distance", F.col("batch_month").alias("batch_id"), PRED, F.lit(model_name).alias("model_name"),
+            F.lit(model_version).alias("model_version"), F.lit("Production").alias("model_stage"), F.localtimestamp().alias(TS)).cache()
         if scored.isEmpty():
             scored.unpersist()
             return
@@ -58,7 +61,7 @@ def score_landed_files(spark: SparkSession, landing: str, model: RouteModel, aft
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
-    try:
-        return spark.read.parquet(log_path).select("trip_id", "batch_id", PRED)
-    except AnalysisException:
-        return spark.createDataFrame([], f"trip_id bigint, batch_id string, {PRED} double")
+    routes.unpersist()
+    overall.unpersist()
+    result = f"trip_id bigint, batch_id string, {PRED} double"
+    return spark.read.schema(result).parquet(log_path).select("trip_id", "batch_id", PRED) if path_exists(spark, log_path) else spark.createDataFrame([], result)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.columns import band
+from kiln.functions.columns import DURATION_BANDS, DURATION_TOP_BAND, band
 from kiln.streaming.common import run_available, table_stream, write_epoch
 
 PRED = "predicted_duration_minutes"
@@ -38,6 +38,15 @@ def with_shares(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(day))
 
 
+def flag_drift(counts: DataFrame, baseline: DataFrame, tolerance: float) -> DataFrame:
+    """Shares of all bands on each day, flagged where they left the baseline; a band without rows has share 0."""
+    bands = F.explode(F.array(*[F.lit(label) for label in (*[b for _, b in DURATION_BANDS], DURATION_TOP_BAND)]))
+    days = counts.select("window_start").distinct().select("window_start", bands.alias("band"))
+    filled = days.join(counts, ["window_start", "band"], "left").fillna(0, ["n"])
+    return with_shares(filled).join(F.broadcast(baseline), on="band", how="left").withColumn(
+        "drift", F.abs(F.col("share") - F.coalesce("baseline_share", F.lit(0.0))) > F.lit(tolerance))
+
+
 def monitor_log(spark: SparkSession, root: str, output: str, checkpoint: str, lateness: str = "400 days",
                 baseline=None, tolerance: float = 0.1, alert_lateness: str = "2 days") -> DataFrame:
     """Run both queries over the ``prediction_log`` table of ``root`` and return day-band shares.
@@ -58,11 +67,8 @@ def monitor_log(spark: SparkSession, root: str, output: str, checkpoint: str, la
 
     if baseline is not None:
         def flag_closed(batch: DataFrame, epoch_id: int) -> None:
-            closed = with_shares(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                                              "band", "n"))
-            flagged = closed.join(F.broadcast(baseline), on="band", how="left").withColumn(
-                "drift", F.abs(F.col("share") - F.coalesce("baseline_share", F.lit(0.0))) > F.lit(tolerance))
-            write_epoch(flagged, f"{output}/closed_days", epoch_id)
+            closed = batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "band", "n")
+            write_epoch(flag_drift(closed, baseline, tolerance), f"{output}/closed_days", epoch_id)
 
         closed = band_counts(table_stream(spark, root, "prediction_log"), alert_lateness)
         run_available(closed.writeStream.outputMode("append").foreachBatch(flag_closed), f"{checkpoint}/closed")

@@ -24,6 +24,7 @@ def score_requests(spark: SparkSession, root: str, model: RouteModel, model_name
                    output: str, checkpoint: str) -> DataFrame:
     """Run the request stream over the ``trip_requests`` table of ``root``; return scored trips."""
     fixed = RouteModel(routes=model.routes.cache(), overall=model.overall.cache())
+    schema = f"request_id bigint, position int, PULocationID int, DOLocationID int, trip_distance double, {PRED} double, model_name string, model_version string"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         checked = val.validate_requests(batch).cache()
@@ -41,4 +42,6 @@ def score_requests(spark: SparkSession, root: str, model: RouteModel, model_name
         checked.unpersist()
 
     run_available(table_stream(spark, root, "trip_requests").writeStream.foreachBatch(handle), checkpoint)
-    return spark.read.parquet(f"{output}/trips").drop("epoch")
+    fixed.routes.unpersist()
+    fixed.overall.unpersist()
+    return spark.read.schema(schema).parquet(f"{output}/trips").drop("epoch")

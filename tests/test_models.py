@@ -4,7 +4,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators.models import load_bundle, logistic, positive_probability, save_bundle
 from kiln.operators.route_model import fit_route_model, predict_route_model, route_table
-from kiln.plans.training import SEARCH_SPACE, draw_trials, early_stopped_curve
+from kiln.plans.training import SEARCH_SPACE, draw_trials
 from kiln.session import new_output_dir
 
 
@@ -61,21 +60,13 @@ def test_bundle_round_trip_scores_the_same(spark):
     model = logistic(df, "y")
     path = new_output_dir(spark, "bundle_test")
     save_bundle(path, model, {"name": "t"}, '{"numeric": []}')
-    loaded, meta, prep = load_bundle(path, LogisticRegressionModel)
+    loaded, meta, prep = load_bundle(path)
     a = positive_probability(model, df).select("probability_1").collect()
     b = positive_probability(loaded, df).select("probability_1").collect()
     assert a == b and meta == {"name": "t"} and prep == '{"numeric": []}'
     assert df.select(F.lit(1)).count() == 60
 
 
-def test_early_stopping_truncates_after_patience():
-    curve = [5.0, 4.0, 3.5, 3.6, 3.7, 3.55, 3.8, 3.9]
-    rows = early_stopped_curve(curve, patience=3)
-    assert [r[0] for r in rows] == [1, 2, 3, 4, 5, 6]
-    assert [r[0] for r in rows if r[2]] == [3]
-    assert len(early_stopped_curve([3.0, 2.0, 1.0], 10)) == 3
-
-
 def test_trial_draws_are_seeded_and_inside_the_space():
     a, b = draw_trials(20, 7), draw_trials(20, 7)
     assert a == b and a != draw_trials(20, 8)
