@@ -81,18 +81,20 @@ def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int, together:
 def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score`` of each query's ``k`` best other rows.
 
-    ``vectors`` has ``vec_id`` and ``v``, an array of integers of one length.
+    ``vectors`` has ``vec_id`` and ``v``, an array of integers. Only vectors of
+    one length have a product, so a query's partners are those of its length.
     Ties go to the smaller id. Rows without an id or vector take no part, and
     of repeated ids one row does. Fewer than ``k`` others are all returned.
     """
     rows = stored(vectors.filter("vec_id is not null and v is not null").groupBy("vec_id").agg(F.min("v").alias("v")), "vectors")
     n, asked = rows.agg(F.count("*"), F.count_if(is_query)).first()
     across, down = -(-n // VECTOR_BLOCK) or 1, -(-asked // QUERY_BLOCK) or 1
+    rows = rows.withColumn("size", F.size("v"))
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    queries = rows.filter(is_query).select("vec_id", "v", spread(down).cast("int").alias("q"), every(across).alias("b"))
-    blocks = rows.select("vec_id", "v", spread(across).cast("int").alias("b"), every(down).alias("q"))
-    found = queries.groupBy("q", "b").cogroup(blocks.groupBy("q", "b")).applyInPandas(
+    queries = rows.filter(is_query).select("vec_id", "v", "size", spread(down).cast("int").alias("q"), every(across).alias("b"))
+    blocks = rows.select("vec_id", "v", "size", spread(across).cast("int").alias("b"), every(down).alias("q"))
+    found = queries.groupBy("q", "b", "size").cogroup(blocks.groupBy("q", "b", "size")).applyInPandas(
         lambda a, b: best_in_block(a, b, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

@@ -9,7 +9,6 @@ text with numpy, a few nanoseconds a byte.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -30,7 +29,6 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 BUCKETS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII other than letters becomes a space, so digits, marks and layout carry no weight.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -80,7 +78,7 @@ class LanguageModel(NamedTuple):
     members: dict[str, PairMachines]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not LETTER.search(text) or not self.families.labels:
+        if not text or not any(map(str.isalpha, text)) or not self.families.labels:
             return UNKNOWN, 0.0
         x = trigram_profile(text)
         share = self.families.shares(x)

@@ -52,6 +52,11 @@ ROLE_ODDS = {CONTENT: 5.0, UNKNOWN: 0.0, NAMED_SIDE: -4.0, NAMED_OTHERS: -4.0, B
 LONE_NAME_ODDS = -2.0
 
 
+#: Block weights for pages that never name their parts, in the order of ``describe``: long text, sentence ends and
+#: paragraphs speak for content, links and list items against it.
+PLAIN_WEIGHTS = np.array([1.0, -4.0, 1.5, 1.0, 0.5, -1.0, 0.7, -0.7], np.float32)
+
+
 class Block(NamedTuple):
     text: str
     role: int
@@ -207,8 +212,8 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 400) -> np.ndarray:
     """Train the block classifier on about ``sample_pages`` pages that name their parts.
 
     Blocks inside article or main elements count as content, blocks inside
-    navigation, footers and parts named like them as boilerplate. Without such pages the
-    weights are zero, and only the elements' roles decide.
+    navigation, footers and parts named like them as boilerplate. Where the
+    sample has no such pages, ``PLAIN_WEIGHTS`` judge a block by its make-up.
     """
     n = max(1, pages.count())
     draw = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) / float(1 << 30)
@@ -223,7 +228,7 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 400) -> np.ndarray:
     sample = pages.filter("html is not null").filter(draw < sample_pages / n).select(F.explode(rows("html")).alias("r"))
     counts = sample.groupBy("r.x", "r.y").count().toPandas()
     if counts["y"].nunique() < 2:
-        return np.zeros(8, np.float32)
+        return PLAIN_WEIGHTS
     counts = counts.assign(key=counts["x"].map(tuple)).sort_values(["key", "y"])
     return fit_logistic(np.stack(counts["x"]).astype(np.float32), counts["y"].to_numpy(np.float32))
 

@@ -72,13 +72,14 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     Sources are weighted in code-point order, null last. ``taken`` counts the
     words the mix takes from the row, repeats included: up to two whole rounds,
     or a first part of the text where the quota ends. Rows without words give
-    none. Repeated rows are mixed like any others.
+    none, and are answered without being dealt, however many there are. Repeated
+    rows are mixed like any others.
 
     Only ids, sources and sizes are shuffled. A source has one shard for every
     ``shard_words``, so a source with a third of all rows is dealt by as many
     tasks as it needs. The table of sources must fit one task.
     """
-    key = ["source", "shard"]
+    docs, key = docs.select("doc_id", "source", "size"), ["source", "shard"]
     total = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
 
     def source_quotas(rows: pd.DataFrame) -> pd.DataFrame:
@@ -93,8 +94,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     sources = stored(total.withColumn("mix", F.lit(0)).groupBy("mix").applyInPandas(
         source_quotas, "source string, source_size long, target double, blocks long"), "source-quotas")
     dealt = docs.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    wordless = dealt.filter("size = 0").select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
     deal = F.xxhash64(F.lit(seed), "doc_id", "size")
-    dealt = dealt.withColumn("shard", F.pmod(deal, F.ceil(F.col("source_size") / shard_words) + F.lit(1)))
+    dealt = dealt.filter("size > 0").withColumn("shard", F.pmod(deal, F.ceil(F.col("source_size") / shard_words) + F.lit(1)))
 
     def shard_quotas(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("shard").reset_index(drop=True)
@@ -112,8 +114,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     rounds = F.floor(F.try_divide(F.col("words"), F.col("shard_size")))
     rest = F.col("words") - rounds * F.col("shard_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    taken = F.when(F.col("size") > 0, rounds * F.col("size") + part).otherwise(0).cast("long")
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    taken = (rounds * F.col("size") + part).cast("long")
+    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken")).union(wordless)
 
 
 def count_words(text) -> F.Column:

@@ -27,12 +27,14 @@ from kiln.sources.tables import read_table
 #: A pair at similarity 0.8 shares none of the bands with a chance of 6 in 100,000.
 BANDS, ROWS = 32, 6
 PIECE = 1 << 18
-#: Further centres of a bucket whose members still lie apart, before all of its strays become centres.
+#: Further centres of a bucket whose members still lie apart, before its strays are joined by their rarest shingles.
 CENTRES = 16
 #: Members of a bucket that one task compares with its centres.
 SLICE = 2048
 #: Bits of a set's bitmap, which rules out most unlike pairs before their sets are fetched.
 BITS = 1024
+#: Counters that tell roughly how common a shingle is.
+COUNTERS = 1 << 16
 
 _draw = np.random.default_rng(20)
 _ODD = _draw.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
@@ -159,15 +161,63 @@ def _pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
 
 
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall on each of a fixed number of counters."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for h in batch["hashes"]:
+                total += np.bincount((np.frombuffer(h, np.uint64) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+    found = sets.select("hashes").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(COUNTERS, np.int64)
+    total[found["slot"]] = found["n"]
+    return total
+
+
+def rarest(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that a set with the asked similarity must share one of them.
+
+    Two such sets have at least ``percent`` of either in common. All sets order
+    their shingles alike, so the first common one lies within both beginnings.
+    """
+    n = len(hashes) - -(-percent * len(hashes) // 100) + 1
+    return hashes[np.lexsort((hashes, counts[(hashes % np.uint64(COUNTERS)).astype(np.int64)]))[:n]]
+
+
+def rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a stray and another node that share a rare shingle, where components differ and sizes and bitmaps allow the similarity.
+
+    ``nodes`` has ``node``, ``n``, ``root`` and ``stray``. Texts made from one
+    template share its common shingles only, and so form no pair.
+    """
+    mine = stored(nodes.join(sets, "node"), "stray-sets")
+    counts = _shingle_counts(mine)
+
+    @F.pandas_udf("array<long>")
+    def rare(hashes: pd.Series) -> pd.Series:
+        return hashes.map(lambda h: rarest(np.frombuffer(h, np.uint64), counts, percent).view(np.int64))
+
+    spread = stored(mine.select("node", "n", "root", "stray", F.explode(rare("hashes")).alias("shingle")), "rare-shingles")
+    other = spread.select("shingle", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
+    near = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    pairs = spread.filter("stray").join(other, "shingle").filter(near & (F.col("root") != F.col("other_root")))
+    pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), (F.col("n") + F.col("other_n")).alias("both")).distinct()
+    side = lambda key, name: mine.select(F.col("node").alias(key), F.col("bits").alias(name))
+    apart = sum((F.bit_count(F.get("left", i).bitwiseXOR(F.get("right", i))) for i in map(F.lit, range(BITS // 64))), F.lit(0))
+    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").filter((100 + percent) * apart <= (100 - percent) * F.col("both")).select("a", "b")
+
+
 def link_nodes(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Roots (``a`` to ``b``) of linked nodes. ``nodes`` has ``node``, ``n``, ``bands`` and ``row_key``, a row with that set.
 
     The first centre of a bucket is its smallest node. Buckets whose members
     then still lie in several components take a few further centres, in an
-    order of their own. Where that leaves several components, every member
-    outside the bucket's largest component becomes a centre. Any two members
-    of different components are then compared, so a bucket loses no link, and
-    the many members that already belong together are not compared again.
+    order of their own. Where that leaves several components, the members
+    outside the bucket's largest component are strays, and every stray is
+    compared with all nodes that share one of its rarest shingles. So a bucket
+    loses no link, and unlike members of a large bucket are never paired.
     """
     spread = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     first = spread.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("c"), F.max("node").alias("last")).filter("c.node != last")
@@ -186,12 +236,16 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         mixed = part.groupBy("bucket", "root").agg(F.count("*").alias("c")).groupBy("bucket").agg(
             F.sum("c").alias("size"), F.count("*").alias("components"), F.max_by("root", F.struct("c", "root")).alias("largest"))
         mixed = mixed.filter((F.col("components") > 1) & (F.col("size") > (2 if few else CENTRES))).drop("components")
-        left = stored(part.join(mixed, "bucket").join(sets.select("node", "bits"), "node"), "mixed-buckets")
+        left = part.join(mixed, "bucket")
+        left = stored(left.join(sets.select("node", "bits"), "node") if few else left, "mixed-buckets")
         if left.isEmpty():
             break
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node"))
-        centres = left.withColumn("place", place).filter(F.col("place") <= CENTRES) if few else left.filter("root != largest")
-        more = stored(_confirm(_pairs(left, centres, percent), sets, percent), "further-links")
+        if few:
+            place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node"))
+            found = _pairs(left, left.withColumn("place", place).filter(F.col("place") <= CENTRES), percent)
+        else:
+            found = rare_pairs(left.groupBy("node", "n", "root").agg(F.bool_or(F.col("root") != F.col("largest")).alias("stray")), sets, percent)
+        more = stored(_confirm(found, sets, percent), "further-links")
         if not more.isEmpty():
             roots = component_roots(roots.union(more))
         members = left.select("bucket", "node", "n")

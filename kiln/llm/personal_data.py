@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -78,16 +80,15 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
-def candidates(text: str) -> list[Span]:
+def candidates(text: str) -> Iterator[Span]:
     """Proposals of all kinds; they may overlap each other and strict finds."""
-    found = []
     for at in WRITTEN_AT.finditer(text):
         start = at.start() - (text[at.start() - 1:at.start()] == " ")
         stop = start
         while start > 0 and text[start - 1] in LOCAL:
             start -= 1
         if start < stop and (m := WRITTEN_DOMAIN.match(text, stop)):
-            found.append((0, start, m.end()))
+            yield (0, start, m.end())
     for run in DIGIT_GROUPS.finditer(text):
         groups = [m.span() for m in GROUP.finditer(text, *run.span())]
         for i, (start, _) in enumerate(groups):
@@ -98,12 +99,11 @@ def candidates(text: str) -> list[Span]:
                 if n > 19:
                     break
                 if j == i + 3 and text[start:end].count(".") == 3:
-                    found.append((1, start, end))
+                    yield (1, start, end)
                 if n >= 14:
-                    found.append((2, start, end))
+                    yield (2, start, end)
                 if 10 <= n <= 15:
-                    found.append((3, start - (text[start - 1:start] in ("+", "(")), end))
-    return found
+                    yield (3, start - (text[start - 1:start] in ("+", "(")), end)
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -129,21 +129,50 @@ class SpanModel(NamedTuple):
     thresholds: tuple[float, ...]
 
     def more_spans(self, text: str, strict: list[Span]) -> list[Span]:
-        """Accepted proposals, best first, that overlap neither a strict find nor each other."""
-        taken = [(s, e) for _, s, e in strict]
-        free = lambda s, e: all(e <= a or b <= s for a, b in taken)
-        proposed = [c for c in candidates(text) if free(c[1], c[2])] if self.trees else []
-        if not proposed:
+        """Accepted proposals, best first, that overlap neither a strict find nor each other.
+
+        Proposals are scored a few thousand at a time, and only the accepted
+        ones are kept, so a text full of digits takes no more memory.
+        """
+        if not self.trees:
             return []
-        score, chosen = self.trees.probability(np.array([features(text, c) for c in proposed])), []
-        for k in np.argsort(-score, kind="stable"):
-            kind, start, end = proposed[k]
-            if score[k] >= self.thresholds[kind] and free(start, end):
-                chosen.append(proposed[k])
-                taken.append((start, end))
+        taken, good, chosen, seen = Taken(strict), [], [], 0
+        proposed = (c for c in candidates(text) if taken.free(c[1], c[2]))
+        while some := list(islice(proposed, 4096)):
+            score = self.trees.probability(np.array([features(text, c) for c in some]))
+            good += [(-s, i, c) for i, (s, c) in enumerate(zip(score.tolist(), some, strict=True), seen) if s >= self.thresholds[c[0]]]
+            seen += len(some)
+        for _, _, span in sorted(good):
+            if taken.free(span[1], span[2]):
+                chosen.append(span)
+                taken.add(span[1], span[2])
         return chosen
 
 
+class Taken:
+    """Stretches of a text that are spoken for, kept apart and in order."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((s, e) for _, s, e in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        i = bisect_left(self.starts, end) - 1
+        return i < 0 or self.ends[i] <= start
+
+    def add(self, start: int, end: int) -> None:
+        """Take a free stretch."""
+        i = bisect_left(self.starts, start)
+        self.starts.insert(i, start)
+        self.ends.insert(i, end)
+
+
 def _variants(kind: int, body: str, draw: random.Random) -> Iterator[tuple[str, int]]:
     """The find itself, looser notations of it (1) and corrupted copies (0)."""
     yield body, 1
@@ -185,7 +214,9 @@ def training_rows(text: str) -> Iterator[tuple[list[float], int, int]]:
 
 
 def fit_span_model(docs: DataFrame, sample_docs: int = 4000, precision: float = 0.99) -> SpanModel:
-    """Train on strict finds in about ``sample_docs`` texts that hold an @ or a long number.
+    """Train on strict finds in at most about ``sample_docs`` texts that hold an @ or a long number.
+
+    A text counts once, however many rows repeat it.
 
     A threshold is the lowest that keeps ``precision`` among the held-out third
     of the proposals, and never below one half. A corpus without finds gives a
@@ -199,7 +230,7 @@ def fit_span_model(docs: DataFrame, sample_docs: int = 4000, precision: float =
     def rows(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"x": x, "y": y, "kind": k} for x, y, k in training_rows(t)])
 
-    found = (likely.filter(draw < sample_docs / max(n, 1)).select(F.explode(rows("text")).alias("r"))
+    found = (likely.filter(draw < sample_docs / max(n, 1)).distinct().select(F.explode(rows("text")).alias("r"))
              .select("r.*").toPandas())
     if found.empty or found["y"].nunique() < 2:
         return SpanModel(None, (1.0,) * len(KINDS))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -63,6 +64,13 @@ def capture_records(capture_id: str, url: str | None, payload: bytes, digest: st
     yield _record("metadata", f"{capture_id}:metadata", _headers("charset-detected: utf-8", {}), "application/warc-fields", date, **tied)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with the store that Spark finds it in, so that tasks write where Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return full.replace("file:/", "file:///", 1) if re.match("file:/[^/]", full) else full
+
+
 def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``capture_id``, ``url``, ``payload``, ``digest``, ``refers_to``; return ``path`` and ``captures`` of each archive.
 
@@ -70,8 +78,10 @@ def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:
     returned table count, so a lost or repeated task leaves no partial or
     doubled archive in it.
     """
+    folder = full_path(captures.sparkSession, folder)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(folder)
         name, n = f"{uuid.uuid4().hex}.warc.gz", 0
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:

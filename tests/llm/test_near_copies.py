@@ -92,3 +92,32 @@ def test_bitmaps_never_differ_more_than_sets():
         a, b = (shingles(" ".join(draw.choice("abcde") for _ in range(draw.randint(1, 900))), 4) for _ in range(2))
         apart = sum(int(x).bit_count() for x in (near_copies.bitmap(a) ^ near_copies.bitmap(b)).view("uint64"))
         assert apart <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
+def test_pages_of_one_template_are_not_paired(spark, monkeypatch):
+    """Made-up pages that share three quarters of their words, and so a bucket, but are no copies; a few are."""
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(6))
+    frame = [word() for _ in range(150)]
+    rows = [(i, " ".join(frame + [word() for _ in range(50)])) for i in range(400)]
+    rows += [(1000 + i, rows[i][1] + " end") for i in range(0, 400, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), near_copies._sign(docs.text, 4).alias("s"))
+    nodes = signed.select("s.node", F.col("s.n_shingles").alias("n"), "row_key", F.array(F.lit(7).cast("long")).alias("bands"))
+    compared, confirm = [], near_copies._confirm
+    monkeypatch.setattr(near_copies, "_confirm", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    found = near_copies.link_nodes(stored(nodes, "nodes"), docs, 4, 80)
+    assert found.count() == 10
+    assert compared[-1] < 100 < 400 * 399 / 2
+
+
+def test_similar_sets_share_a_rare_shingle():
+    draw = random.Random(10)
+    counts = near_copies.np.array([draw.randint(0, 9) for _ in range(near_copies.COUNTERS)])
+    for _ in range(200):
+        words = [draw.choice("abcdefghij") * draw.randint(1, 3) for _ in range(draw.randint(1, 120))]
+        a = set(shingles(" ".join(words), 4).tolist())
+        b = set(draw.sample(sorted(a), draw.randint(0, len(a)))) | {draw.getrandbits(64) for _ in range(draw.randint(0, 9))}
+        if b and 100 * len(a & b) >= 80 * len(a | b):
+            beginning = [set(near_copies.rarest(near_copies.np.array(sorted(s), "uint64"), counts, 80).tolist()) for s in (a, b)]
+            assert beginning[0] & beginning[1]
