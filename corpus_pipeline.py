@@ -3,6 +3,11 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. What it returns is
 written as Parquet and read back as the next stage's ``docs``, so a lost
 executor or a failed stage costs no earlier work.
+
+All stages take nulls in any column, repeated rows, an empty table and further
+columns, which they pass on. Texts without words don't pass the quality rules.
+Given such rows, near-copy removal and redaction keep them, the mix takes
+nothing from them, and they encode to no tokens.
 """
 
 from __future__ import annotations

@@ -34,7 +34,7 @@ SLICE = 2048
 #: Bits of a set's bitmap, which rules out most unlike pairs before their sets are fetched.
 BITS = 1024
 #: Counters that tell roughly how common a shingle is.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
 
 _draw = np.random.default_rng(20)
 _ODD = _draw.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
@@ -189,8 +189,10 @@ def rarest(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
 def rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a stray and another node that share a rare shingle, where components differ and sizes and bitmaps allow the similarity.
 
-    ``nodes`` has ``node``, ``n``, ``root`` and ``stray``. Texts made from one
-    template share its common shingles only, and so form no pair.
+    ``nodes`` has ``node``, ``n``, ``root`` and ``stray``. Nothing before two
+    sets' first common shingle is common, so its places in the two orders bound
+    what they can have in common. Texts made from one template share its common
+    shingles only, which come late, and so form no pair.
     """
     mine = stored(nodes.join(sets, "node"), "stray-sets")
     counts = _shingle_counts(mine)
@@ -199,9 +201,10 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def rare(hashes: pd.Series) -> pd.Series:
         return hashes.map(lambda h: rarest(np.frombuffer(h, np.uint64), counts, percent).view(np.int64))
 
-    spread = stored(mine.select("node", "n", "root", "stray", F.explode(rare("hashes")).alias("shingle")), "rare-shingles")
-    other = spread.select("shingle", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
-    near = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    spread = stored(mine.select("node", "n", "root", "stray", F.posexplode(rare("hashes")).alias("place", "shingle")), "rare-shingles")
+    spread = spread.withColumn("rest", F.col("n") - F.col("place"))
+    other = spread.select("shingle", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"), F.col("rest").alias("other_rest"))
+    near = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n"))
     pairs = spread.filter("stray").join(other, "shingle").filter(near & (F.col("root") != F.col("other_root")))
     pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), (F.col("n") + F.col("other_n")).alias("both")).distinct()
     side = lambda key, name: mine.select(F.col("node").alias(key), F.col("bits").alias(name))
