@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from kiln.plans import monitoring, promotion, requests, tracking, training, trips
 from kiln.plans.trips import signature_check
+from kiln.session import new_output_dir
 from tests.test_bruteforce_real_tables import expected_verdict, replay_registry
 
 
@@ -161,12 +162,14 @@ def test_training_run_beats_the_mean_and_numbers_the_next_version(spark, root):
 
 
 def test_trials_count_with_their_best_round(spark, root):
-    fitted, train, valid = training.encoded_pair(spark, root, 2024, 1)
-    bins = training.category_bins(fitted)
-    r = training.run_trials(train, valid, 1, 42, 12, max_bins=bins, patience=3)[0]
-    again = training._fit_trial(train, r, r["rounds"], 42, bins)
+    _, train, valid = training.stored_features(spark, root, 2024, 1, new_output_dir(spark, "trial_test"))
+    sums = training.month_sums(train, valid)
+    r = training.run_trials(spark, sums, 1, 42, 12, patience=3)[0]
+    surface, _ = training.fit_draw(sums, r, r["rounds"], 42, None)
     assert 1 <= r["rounds"] <= 12
-    assert abs(training._metrics(again, valid)["rmse"] - r["rmse"]) < 1e-6
+    scored = training.predict_surface(valid, training.surface_table(spark, surface))
+    rmse = scored.agg(F.sqrt(F.avg((F.col("duration") - F.col("prediction")) ** 2))).first()[0]
+    assert scored.where("prediction is null").count() == 0 and abs(rmse - r["rmse"]) < 1e-6
 
 
 def test_prediction_drift_by_day_matches_numpy(spark, root):
