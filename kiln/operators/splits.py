@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.columns import month_bounds, month_label, next_month, seeded_uniform
-from kiln.operators.common import running_totals
+from kiln.operators.common import attach_row, running_totals
 
 
 def random_split(df: DataFrame, key: str, test: float = 0.2, seed: int | str = 42,
@@ -23,6 +23,18 @@ def random_split(df: DataFrame, key: str, test: float = 0.2, seed: int | str = 4
     return df.withColumn("split", F.when(u < F.lit(test), F.lit("test")).otherwise(F.lit("train")))
 
 
+def exact_split(df: DataFrame, key: str, parts: int = 5, seed: int | str = 42) -> DataFrame:
+    """Add ``split``: exactly one row in ``parts``, rounded up, is 'test', the others 'train'.
+
+    Test rows have the smallest ``u(seed, key)``, ties by the key. Their places
+    come from a bucketed running count, so no task sorts all rows.
+    """
+    keyed = df.withColumn("_u", seeded_uniform(seed, key)).withColumn("_row", F.lit(1))
+    ranked = attach_row(running_totals(keyed, "_u", ["_row"], tiebreak=[key]), df.agg(F.count(F.lit(1)).alias("_n")))
+    test = (F.col("_row_cum") - 1) * parts < F.col("_n")
+    return ranked.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_u", "_row", "_row_cum", "_n")
+
+
 def kfold(df: DataFrame, key: str, k: int = 5, seed: int | str = 42) -> DataFrame:
     """Add ``fold`` = floor(u(seed, key) * k)."""
     return df.withColumn("fold", F.floor(seeded_uniform(seed, key) * F.lit(k)).cast("int"))

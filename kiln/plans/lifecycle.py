@@ -19,10 +19,11 @@ from kiln.operators.route_model import (
     load_route_model,
     predict_route_model,
     store_route_model,
+    training_rows,
 )
 from kiln.operators.validation import row_errors
 from kiln.plans.training import MODEL_NAME, RUNS_SCHEMA, run_id_for
-from kiln.plans.trips import route_training, scorable_rows
+from kiln.plans.trips import cleaned_all, route_training, scorable_rows
 from kiln.session import new_output_dir
 from kiln.sources.tables import path_exists, read_table, write_parquet
 
@@ -146,3 +147,39 @@ def retrain_and_promote_monthly(spark: SparkSession, root: str, model_name: str
     table = spark.createDataFrame(results, "train_month string, version int, rmse double, mae double, champion_version int, champion_rmse double, "
                                            "champion_mae double, promoted boolean")
     return table.join(stages.select("version", F.col("stage").alias("final_stage")), "version").select(*table.columns, "final_stage")
+
+
+def choose_rollback_version(spark: SparkSession, root: str, model_name: str = MODEL_NAME, test_month: str = "2024-12",
+                            store: str | None = None) -> DataFrame:
+    """Measure every registered version on one recent month, and name the best that wasn't trained on it.
+
+    Each version scores the same rows from its bundle below ``store``, which is
+    fitted on the version's month and stored where it doesn't lie there yet.
+    Versions of one month share one fit, so their errors are equal to the last
+    digit and the tie goes to the highest. All of them score in one pass.
+    """
+    events, out = read_table(spark, root, "registry_events"), store or new_output_dir(spark, "rollback")
+    stages = reg.current_stages(events).where(F.col("name") == model_name)
+    month = F.try_element_at("tags", F.lit("data_month")).alias("data_month")
+    versions = reg.model_versions(events).select("name", "version", "path", month).join(stages, ["name", "version"]).orderBy("version").collect()
+    clean = training_rows(cleaned_all(spark, root))
+    filled = {r[0] for r in clean.select("batch_month").distinct().collect()}
+    test, models = clean.where(F.col("batch_month") == test_month).select("PU_DO", "trip_distance", "duration"), {}
+    errors = []
+    for v in versions:
+        if v["data_month"] not in filled:
+            continue
+        path = bundle_path(out, v["path"] or f"models/{model_name}/v{v['version']}")
+        if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+            fitted = models.get(v["data_month"]) or fit_route_model(clean.where(F.col("batch_month") == v["data_month"]))
+            store_route_model(fitted, path, {"model_name": model_name, "version": v["version"], "train_month": v["data_month"]})
+        model = models[v["data_month"]] = load_route_model(spark, path)[0]
+        test = predict_route_model(model, test, out=f"v{v['version']}")
+        error = F.col("duration") - F.col(f"v{v['version']}")
+        errors += [F.avg(F.abs(error)).alias(f"mae{v['version']}"), F.sqrt(F.avg(error * error)).alias(f"rmse{v['version']}")]
+    found = test.agg(F.count(F.lit(1)).alias("n"), *errors).first().asDict()
+    rows = [(v["version"], v["stage"], v["data_month"], found["n"], found.get(f"mae{v['version']}"), found.get(f"rmse{v['version']}")) for v in versions]
+    eligible = [r for r in rows if r[5] is not None and r[2] < test_month]
+    best = min(eligible, key=lambda r: (r[5], -r[0]), default=None)
+    return spark.createDataFrame([(*r, r in eligible, r is best) for r in rows],
+                                 "version int, stage string, data_month string, n_test bigint, mae double, rmse double, eligible boolean, best boolean")

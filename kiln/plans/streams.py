@@ -5,10 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kiln.functions.columns import month_bounds
+from kiln.operators.prediction_log import PRED, TS, latest_outcomes
+from kiln.plans.logs import _LATEST_OUTCOME
 from kiln.plans.requests import MODEL_NAME, MODEL_VERSION, route_model_of_month
 from kiln.session import new_output_dir
-from kiln.sources.tables import read_table
+from kiln.sources.tables import read_table, write_parquet
+from kiln.streaming.error_watch import watch_errors
 from kiln.streaming.file_scoring import score_landed_files
 from kiln.streaming.monitor import baseline_shares, monitor_log
 from kiln.streaming.request_scoring import score_requests
@@ -38,6 +43,21 @@ def monitor_prediction_stream(spark: SparkSession, root: str, baseline=(2024, 1)
     return monitor_log(spark, root, f"{out}/out", f"{out}/checkpoint", baseline=base)
 
 
+def monitor_error_stream(spark: SparkSession, root: str, baseline=(2024, 1), output: str | None = None) -> DataFrame:
+    """Stream predictions and outcomes into daily errors per model version; days worse than a baseline month are flagged.
+
+    An outcome counts whenever it arrives, and a correction replaces what it
+    corrects. A further call with the same ``output`` goes on where the last one ended.
+    """
+    out = output or new_output_dir(spark, "error_watch")
+    start, end = month_bounds(*baseline)
+    log = read_table(spark, root, "prediction_log").where((F.col(TS) >= F.lit(start).cast("timestamp_ntz")) & (F.col(TS) < F.lit(end).cast("timestamp_ntz")))
+    observed = latest_outcomes(read_table(spark, root, "outcomes")).withColumnRenamed("prediction_id", "id")
+    usual = log.join(observed, "id").groupBy("model_name").agg(F.avg(F.abs(F.col("observed_duration_minutes") - F.col(PRED))).alias("baseline_mae"))
+    write_parquet(usual, f"{out}/baseline")
+    return watch_errors(spark, root, f"{out}/out", f"{out}/checkpoint", spark.read.schema(usual.schema).parquet(f"{out}/baseline"))
+
+
 def score_new_files(spark: SparkSession, root: str, landing: str, train=(2024, 1),
                     output: str | None = None) -> DataFrame:
     """Score each monthly trips file landing in ``landing`` once, with the route model of ``train``."""
@@ -58,3 +78,8 @@ WITH b AS (SELECT date_trunc('day', prediction_timestamp) AS window_start,
            FROM prediction_log)
 SELECT window_start, band, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY window_start) AS share
 FROM b GROUP BY 1, 2"""
+
+DAILY_ERROR_SQL = f"""WITH {_LATEST_OUTCOME}
+SELECT CAST(prediction_timestamp AS DATE) AS day, model_name, p.model_version, count(*) AS n_scored, count(o.observed_duration_minutes) AS n_observed,
+       avg(abs(o.observed_duration_minutes - p.predicted_duration_minutes)) AS mae, avg(o.observed_duration_minutes - p.predicted_duration_minutes) AS bias
+FROM prediction_log p LEFT JOIN latest o ON o.prediction_id = p.id GROUP BY ALL"""
