@@ -59,7 +59,8 @@ def score_landed_files(spark: SparkSession, landing: str, model: RouteModel, aft
             log.info("scored batch %s: %s", r["batch_id"], r.asDict())
         scored.unpersist()
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    # A month may land in many part files. Each micro-batch brings the routes to every task anew, so it takes files by size.
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", 256 * 1024 * 1024).parquet(f"{landing}/*")
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
     routes.unpersist()
     overall.unpersist()
