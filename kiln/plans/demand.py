@@ -84,6 +84,13 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
                                          *[cal[c].alias(c) for c in CALENDAR])
 
 
+def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Rows written once and read back, since fits read them many times."""
+    path = f"{new_output_dir(spark, name)}/rows"
+    write_parquet(rows, path)
+    return spark.read.parquet(path)
+
+
 def demand_target_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every demand feature with units sold, strongest first."""
     return profile.target_correlations(feature_table(spark, root), CORRELATION_FEATURES, TARGET)
@@ -129,7 +136,7 @@ def _evaluate(model, test: DataFrame, by_cols=()) -> DataFrame:
 
 
 def holdout_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    data = temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull())
+    data = stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull()), "demand_holdout")
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     train, test = _impute(train, test)
     return _vectors(train).cache(), _vectors(test).cache()
