@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from kiln.operators import preprocess as pp
 from kiln.operators import profile
 from kiln.operators import timeseries as ts
 from kiln.operators.common import distinct_by
-from kiln.operators.forecasting import forecast_series, read_trees
+from kiln.operators.forecasting import TreeArrays, forecast_series, read_trees
 from kiln.operators.metrics import fold_summary, regression_metrics
 from kiln.operators.models import (
     assemble,
@@ -173,11 +177,11 @@ def forecast_demand_horizon(spark: SparkSession, root: str, rounds: int = 200, d
     forecasts, gap days included. Calendar, weather, campaign and price of a day
     count as known. Logs the error per horizon day.
     """
-    data = temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS)
+    data = stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS), "demand_holdout")
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     prep = pp.fit_preprocessing(train.where(F.col(TARGET).isNotNull()), FEATURES, [])
     filled = lambda df, cols: df.select(*[c for c in df.columns if c not in cols], *[pp.imputed(prep, c).alias(c) for c in cols])
-    model = boosted_regressor(_vectors(filled(train, FEATURES)).coalesce(spark.sparkContext.defaultParallelism).cache(), TARGET, rounds=rounds, depth=depth, rate=rate)
+    model = boosted_regressor(_vectors(filled(train, FEATURES)), TARGET, rounds=rounds, depth=depth, rate=rate)
     trees = read_trees(spark, model, f"{new_output_dir(spark, 'demand_horizon')}/model")
     bounds = data.groupBy(*KEYS).agg(F.max(F.when(F.col("split") == "train", F.col(DATE))).alias("last_train"), F.max(DATE).alias("last_day"))
     bounds = bounds.where("last_day > last_train")
@@ -203,7 +207,7 @@ def compare_demand_feature_sets(spark: SparkSession, root: str, rounds: int = 20
 
     The sets are fitted at the same time as independent Spark jobs over the same cached rows.
     """
-    data = temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull())
+    data = stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull()), "demand_holdout")
     train, test = (df.cache() for df in _impute(data.where("split = 'train'"), data.where("split = 'test'")))
 
     def score(left_out: list[str]) -> tuple:
@@ -238,48 +242,53 @@ def fold_frames(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return expanding_fold_membership(feature_table(spark, root).where(F.col(TARGET).isNotNull()), DATE, KEYS, k)
 
 
-def _cv_scores(member: DataFrame, k: int, trees: int, depth: int) -> list[tuple]:
-    rows = []
-    for f in range(k):
-        fold = member.where(F.col("fold") == f)
-        train, test = _impute(fold.where("role = 'train'"), fold.where("role = 'test'"))
-        train, test = _vectors(train), _vectors(test)
-        model = _fit("random_forest", train, trees=trees, depth=depth)
-        m = _evaluate(model, test).first()
-        rows.append((f, train.count(), m["n"], m["mae"], m["rmse"], m["r2"]))
-    return rows
+def fold_vectors(member: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of a fold as vectors, nulls filled with the fold's training medians."""
+    rows = member.where(F.col("fold") == fold)
+    train, test = _impute(rows.where("role = 'train'"), rows.where("role = 'test'"))
+    return _vectors(train), _vectors(test)
 
 
 def demand_cross_validation(spark: SparkSession, root: str, k: int = 5, trees: int = 100,
                             depth: int = 10) -> DataFrame:
     """Refit the forest on each expanding fold; per-fold errors, their mean (-1) and std (-2)."""
-    member = fold_frames(spark, root, k).cache()
-    rows = _cv_scores(member, k, trees, depth)
-    member.unpersist()
+    member = stored(spark, fold_frames(spark, root, k), "demand_folds")
+    rows = []
+    for f in range(k):
+        train, test = fold_vectors(member, f)
+        m = _evaluate(_fit("random_forest", train, trees=trees, depth=depth), test).first()
+        rows.append((f, train.count(), m["n"], m["mae"], m["rmse"], m["r2"]))
     scores = spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, mae double, rmse double, r2 double")
     return fold_summary(scores, "fold", ["mae", "rmse", "r2"], ["n_train", "n_test"])
 
 
-def grid_search_demand(spark: SparkSession, root: str, depths=(5, 10, 15), sizes=(50, 100), k: int = 5,
-                       parallelism: int = 3) -> DataFrame:
+def grid_errors(test: DataFrame, trees: TreeArrays, grid: Sequence[tuple[int, int]]) -> list[float]:
+    """RMSE on ``test`` of the forest cut to each (depth, number of trees) of ``grid``."""
+    def squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            errors = trees.predict_cut(np.array(batch["x"].tolist(), float), grid) - batch[TARGET].to_numpy()[:, None]
+            yield pd.DataFrame({"point": range(len(grid)), "n": len(batch), "s": (errors ** 2).sum(axis=0)})
+
+    sums = test.select(TARGET, vector_to_array("features").alias("x")).mapInPandas(squares, "point int, n bigint, s double")
+    found = {r["point"]: r["mse"] for r in sums.groupBy("point").agg((F.sum("s") / F.sum("n")).alias("mse")).collect()}
+    return [found[i] ** 0.5 for i in range(len(grid))]
+
+
+def grid_search_demand(spark: SparkSession, root: str, depths=(5, 10, 15), sizes=(50, 100), k: int = 5) -> DataFrame:
     """Exhaustive grid of forest depth and size, each scored by mean expanding-fold RMSE.
 
-    Grid points are fitted concurrently as independent Spark jobs over the
-    same cached fold table.
+    Trees grow level by level and independently of each other, so the largest
+    forest of a fold holds all others: cut at a smaller depth, it is the forest
+    of that depth, and its first trees are a smaller forest. It is fitted once
+    per fold, and every grid point is scored on all test rows.
     """
-    member = fold_frames(spark, root, k).cache()
-    grid = [(d, t) for d in depths for t in sizes]
-
-    def score(point):
-        d, t = point
-        rmses = [r[4] for r in _cv_scores(member, k, t, d)]
-        mean = sum(rmses) / len(rmses)
-        std = (sum((x - mean) ** 2 for x in rmses) / len(rmses)) ** 0.5
-        return d, t, mean, std
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(score, grid))
-    member.unpersist()
+    member = stored(spark, fold_frames(spark, root, k), "demand_folds")
+    grid, errors = [(d, t) for d in depths for t in sizes], []
+    for f in range(k):
+        train, test = fold_vectors(member, f)
+        model = _fit("random_forest", train, trees=max(sizes), depth=max(depths))
+        errors.append(grid_errors(test, read_trees(spark, model, f"{new_output_dir(spark, 'demand_grid')}/model"), grid))
+    results = [(d, t, float(np.mean(e)), float(np.std(e))) for (d, t), e in zip(grid, zip(*errors, strict=True), strict=True)]
     ranked = sorted(results, key=lambda r: (r[2], r[0], r[1]))
     rows = [(d, t, m, s, i + 1) for i, (d, t, m, s) in enumerate(ranked)]
     return spark.createDataFrame(rows, "max_depth int, trees int, mean_rmse double, std_rmse double, rank int")
@@ -289,7 +298,7 @@ def compare_demand_models(spark: SparkSession, root: str,
                           models=("linear_regression", "random_forest", "randomized_forest", "boosting"),
                           test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """One metric table across models and split schemes (temporal holdout against random)."""
-    feats = feature_table(spark, root).where(F.col(TARGET).isNotNull())
+    feats = stored(spark, feature_table(spark, root).where(F.col(TARGET).isNotNull()), "demand_features")
     temporal = temporal_holdout(feats, DATE, KEYS, HOLDOUT_DAYS)
     u = seeded_uniform(seed, F.concat(F.col("series_id"), F.lit(":"), F.col(DATE).cast("string")))
     random = feats.withColumn("split", F.when(u < test_share, F.lit("test")).otherwise(F.lit("train")))
@@ -298,9 +307,9 @@ def compare_demand_models(spark: SparkSession, root: str,
         train, test = _impute(data.where("split = 'train'"), data.where("split = 'test'"))
         train, test = _vectors(train).cache(), _vectors(test).cache()
         n_train, n_test = train.count(), test.count()
-        for kind in models:
-            m = _evaluate(_fit(kind, train), test).first()
-            rows.append((kind, scheme, n_train, n_test, m["mae"], m["rmse"], m["r2"]))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            errors = pool.map(lambda kind: _evaluate(_fit(kind, train), test).first(), models)
+            rows += [(kind, scheme, n_train, n_test, m["mae"], m["rmse"], m["r2"]) for kind, m in zip(models, errors, strict=True)]
         train.unpersist()
         test.unpersist()
     return spark.createDataFrame(rows, "model string, scheme string, n_train bigint, n_test bigint, "
