@@ -4,27 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.columns import calendar_columns, seasonal_columns, seeded_uniform
 from kiln.operators import preprocess as pp
 from kiln.operators import profile
 from kiln.operators import timeseries as ts
+from kiln.operators.binned_trees import BinnedRows, bin_rows, fit_boosted, fit_forest, predict
 from kiln.operators.common import distinct_by
-from kiln.operators.forecasting import TreeArrays, forecast_series, read_trees
+from kiln.operators.forecasting import TreeArrays, forecast_series
 from kiln.operators.metrics import fold_summary, regression_metrics
-from kiln.operators.models import (
-    assemble,
-    boosted_regressor,
-    forest_regressor,
-    linear_regressor,
-)
+from kiln.operators.models import assemble, linear_regressor
 from kiln.operators.splits import expanding_fold_membership, expanding_folds, temporal_holdout
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table, write_parquet
@@ -122,28 +118,33 @@ def _vectors(df: DataFrame) -> DataFrame:
         TARGET, F.col(TARGET).cast("double"))
 
 
-def _fit(kind: str, train: DataFrame, trees: int = 100, depth: int = 10):
+def _fit(kind: str, data: BinnedRows, trees: int = 100, depth: int = 10) -> TreeArrays:
     if kind == "random_forest":
-        return forest_regressor(train, TARGET, trees=trees, depth=depth)
+        return fit_forest(data, trees, depth)
     if kind == "randomized_forest":
-        return forest_regressor(train, TARGET, trees=200, depth=10, bootstrap=False, subset="onethird")
+        return fit_forest(data, trees=200, depth=10, bootstrap=False, share=1 / 3)
     if kind == "boosting":
-        return boosted_regressor(train, TARGET, rounds=100, depth=6, rate=0.1)
-    if kind == "linear_regression":
-        return linear_regressor(train, TARGET)
+        return fit_boosted(data, rounds=100, depth=6, rate=0.1)[0]
     raise ValueError(kind)
 
 
-def _evaluate(model, test: DataFrame, by_cols=()) -> DataFrame:
-    pred = model.transform(test).select(*by_cols, TARGET, "prediction")
-    return regression_metrics(pred, TARGET, "prediction", by=by_cols)
+def _evaluate(trees: TreeArrays, test: DataFrame) -> Row:
+    return regression_metrics(predict(test, trees, FEATURES, [TARGET]), TARGET, "prediction").first()
+
+
+@contextmanager
+def binned(train: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[BinnedRows]:
+    """Training rows as the tree learners take them, held while they are fitted."""
+    data = bin_rows(train, features, TARGET)
+    try:
+        yield data
+    finally:
+        data.blocks.unpersist()
 
 
 def holdout_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     data = stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull()), "demand_holdout")
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    train, test = _impute(train, test)
-    return _vectors(train).cache(), _vectors(test).cache()
+    return tuple(_impute(data.where("split = 'train'"), data.where("split = 'test'")))
 
 
 def demand_forecast_job(spark: SparkSession, root: str, models=("random_forest", "boosting")) -> DataFrame:
@@ -153,18 +154,15 @@ def demand_forecast_job(spark: SparkSession, root: str, models=("random_forest",
     cross-validation scores of the forest.
     """
     train, test = holdout_frames(spark, root)
-    n_train, n_test = train.count(), test.count()
     results = []
-    for kind in models:
-        model = _fit(kind, train)
-        m = _evaluate(model, test).first()
-        imp = sorted(zip(FEATURES, model.featureImportances.toArray()), key=lambda t: -t[1])
-        log.info("%s importances: %s", kind, imp[:20])
-        results.append((kind, n_train, n_test, m["mae"], m["rmse"], m["r2"], m["mape"], m["n_mape_skipped"]))
+    with binned(train) as data:
+        for kind in models:
+            trees = _fit(kind, data)
+            m = _evaluate(trees, test)
+            log.info("%s importances: %s", kind, sorted(zip(FEATURES, trees.importance, strict=True), key=lambda t: -t[1])[:20])
+            results.append((kind, data.n, m["n"], m["mae"], m["rmse"], m["r2"], m["mape"], m["n_mape_skipped"]))
     cv = demand_cross_validation(spark, root).where("fold < 0").collect()
     log.info("forest cross-validation: %s", [r.asDict() for r in cv])
-    train.unpersist()
-    test.unpersist()
     return spark.createDataFrame(results, "model string, n_train bigint, n_test bigint, mae double, rmse double, "
                                           "r2 double, mape double, n_mape_skipped bigint")
 
@@ -181,8 +179,8 @@ def forecast_demand_horizon(spark: SparkSession, root: str, rounds: int = 200, d
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     prep = pp.fit_preprocessing(train.where(F.col(TARGET).isNotNull()), FEATURES, [])
     filled = lambda df, cols: df.select(*[c for c in df.columns if c not in cols], *[pp.imputed(prep, c).alias(c) for c in cols])
-    model = boosted_regressor(_vectors(filled(train, FEATURES)), TARGET, rounds=rounds, depth=depth, rate=rate)
-    trees = read_trees(spark, model, f"{new_output_dir(spark, 'demand_horizon')}/model")
+    with binned(filled(train, FEATURES)) as rows:
+        trees = fit_boosted(rows, rounds, depth, rate)[0]
     bounds = data.groupBy(*KEYS).agg(F.max(F.when(F.col("split") == "train", F.col(DATE))).alias("last_train"), F.max(DATE).alias("last_day"))
     bounds = bounds.where("last_day > last_train")
     days = bounds.select(*KEYS, F.explode(F.sequence(F.date_add("last_train", 1), F.col("last_day"))).alias(DATE))
@@ -205,22 +203,16 @@ FEATURE_SETS = {"all": [], "no_lags": LAGS, "no_weather": ["temperature"]}
 def compare_demand_feature_sets(spark: SparkSession, root: str, rounds: int = 200, depth: int = 6, rate: float = 0.1) -> DataFrame:
     """Error of the boosted demand model with all features, without lags and without weather.
 
-    The sets are fitted at the same time as independent Spark jobs over the same cached rows.
+    The sets are fitted side by side, in the same passes over the training rows.
     """
-    data = stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull()), "demand_holdout")
-    train, test = (df.cache() for df in _impute(data.where("split = 'train'"), data.where("split = 'test'")))
-
-    def score(left_out: list[str]) -> tuple:
-        cols = [c for c in CORRELATION_FEATURES if c not in left_out]
-        vectors = lambda df: assemble(df, cols).select(F.col(TARGET).cast("double").alias(TARGET), "features")
-        model = boosted_regressor(vectors(train), TARGET, rounds=rounds, depth=depth, rate=rate)
-        m = _evaluate(model, vectors(test)).first()
-        return len(cols), train.count(), m["n"], m["mae"], m["rmse"], m["r2"]
-
-    with ThreadPoolExecutor(max_workers=len(FEATURE_SETS)) as pool:
-        rows = dict(zip(FEATURE_SETS, pool.map(score, FEATURE_SETS.values()), strict=True))
-    train.unpersist()
-    test.unpersist()
+    train, test = holdout_frames(spark, root)
+    sets = {name: [i for i, c in enumerate(CORRELATION_FEATURES) if c not in left_out] for name, left_out in FEATURE_SETS.items()}
+    with binned(train, CORRELATION_FEATURES) as data:
+        fitted = fit_boosted(data, rounds, depth, rate, list(sets.values()))
+    rows = {}
+    for (name, used), trees in zip(sets.items(), fitted, strict=True):
+        m = regression_metrics(predict(test, trees, CORRELATION_FEATURES, [TARGET]), TARGET, "prediction").first()
+        rows[name] = len(used), data.n, m["n"], m["mae"], m["rmse"], m["r2"]
     rmse = rows["all"][4]
     return spark.createDataFrame([(name, *r, 100 * (r[4] - rmse) / rmse) for name, r in rows.items()], (
         "feature_set string, n_features int, n_train bigint, n_test bigint, mae double, rmse double, r2 double, rmse_change_pct double"))
@@ -229,10 +221,9 @@ def compare_demand_feature_sets(spark: SparkSession, root: str, rounds: int = 20
 def demand_feature_importance(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """Normalised importance of each feature in the holdout-trained forest, top ``top``."""
     train, _ = holdout_frames(spark, root)
-    model = _fit("random_forest", train)
-    imp = model.featureImportances.toArray()
-    total = float(sum(imp)) or 1.0
-    rows = sorted(((f, float(v) / total) for f, v in zip(FEATURES, imp)), key=lambda t: (-t[1], t[0]))
+    with binned(train) as data:
+        found = _fit("random_forest", data).importance
+    rows = sorted(zip(FEATURES, found.tolist(), strict=True), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows[:top])],
                                  "rank int, feature string, importance double")
 
@@ -242,11 +233,10 @@ def fold_frames(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return expanding_fold_membership(feature_table(spark, root).where(F.col(TARGET).isNotNull()), DATE, KEYS, k)
 
 
-def fold_vectors(member: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows of a fold as vectors, nulls filled with the fold's training medians."""
+def fold_rows(member: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of a fold, nulls filled with the fold's training medians."""
     rows = member.where(F.col("fold") == fold)
-    train, test = _impute(rows.where("role = 'train'"), rows.where("role = 'test'"))
-    return _vectors(train), _vectors(test)
+    return tuple(_impute(rows.where("role = 'train'"), rows.where("role = 'test'")))
 
 
 def demand_cross_validation(spark: SparkSession, root: str, k: int = 5, trees: int = 100,
@@ -255,9 +245,10 @@ def demand_cross_validation(spark: SparkSession, root: str, k: int = 5, trees: i
     member = stored(spark, fold_frames(spark, root, k), "demand_folds")
     rows = []
     for f in range(k):
-        train, test = fold_vectors(member, f)
-        m = _evaluate(_fit("random_forest", train, trees=trees, depth=depth), test).first()
-        rows.append((f, train.count(), m["n"], m["mae"], m["rmse"], m["r2"]))
+        train, test = fold_rows(member, f)
+        with binned(train) as data:
+            m = _evaluate(_fit("random_forest", data, trees, depth), test)
+        rows.append((f, data.n, m["n"], m["mae"], m["rmse"], m["r2"]))
     scores = spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, mae double, rmse double, r2 double")
     return fold_summary(scores, "fold", ["mae", "rmse", "r2"], ["n_train", "n_test"])
 
@@ -285,9 +276,9 @@ def grid_search_demand(spark: SparkSession, root: str, depths=(5, 10, 15), sizes
     member = stored(spark, fold_frames(spark, root, k), "demand_folds")
     grid, errors = [(d, t) for d in depths for t in sizes], []
     for f in range(k):
-        train, test = fold_vectors(member, f)
-        model = _fit("random_forest", train, trees=max(sizes), depth=max(depths))
-        errors.append(grid_errors(test, read_trees(spark, model, f"{new_output_dir(spark, 'demand_grid')}/model"), grid))
+        train, test = fold_rows(member, f)
+        with binned(train) as data:
+            errors.append(grid_errors(_vectors(test), _fit("random_forest", data, max(sizes), max(depths)), grid))
     results = [(d, t, float(np.mean(e)), float(np.std(e))) for (d, t), e in zip(grid, zip(*errors, strict=True), strict=True)]
     ranked = sorted(results, key=lambda r: (r[2], r[0], r[1]))
     rows = [(d, t, m, s, i + 1) for i, (d, t, m, s) in enumerate(ranked)]
@@ -305,13 +296,14 @@ def compare_demand_models(spark: SparkSession, root: str,
     rows = []
     for scheme, data in (("temporal", temporal), ("random", random)):
         train, test = _impute(data.where("split = 'train'"), data.where("split = 'test'"))
-        train, test = _vectors(train).cache(), _vectors(test).cache()
-        n_train, n_test = train.count(), test.count()
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            errors = pool.map(lambda kind: _evaluate(_fit(kind, train), test).first(), models)
-            rows += [(kind, scheme, n_train, n_test, m["mae"], m["rmse"], m["r2"]) for kind, m in zip(models, errors, strict=True)]
-        train.unpersist()
-        test.unpersist()
+        with binned(train) as packed:
+            for kind in models:
+                if kind == "linear_regression":
+                    found = linear_regressor(_vectors(train), TARGET).transform(_vectors(test))
+                    m = regression_metrics(found, TARGET, "prediction").first()
+                else:
+                    m = _evaluate(_fit(kind, packed), test)
+                rows.append((kind, scheme, packed.n, m["n"], m["mae"], m["rmse"], m["r2"]))
     return spark.createDataFrame(rows, "model string, scheme string, n_train bigint, n_test bigint, "
                                        "mae double, rmse double, r2 double")
 
