@@ -34,3 +34,10 @@ def test_feature_sets_share_their_passes(spark, made_up):
     assert {k: r.n_features for k, r in rows.items()} == {"all": 13, "no_lags": 9, "no_weather": 12}
     assert {(r.n_train, r.n_test) for r in rows.values()} == {(280, 180)} and rows["all"].rmse_change_pct == 0
     assert found < 25 * 3 + 80
+
+
+def test_cross_validation_takes_few_passes(spark, made_up):
+    rows, found = jobs(spark, "folds", lambda: {r.fold: r for r in demand.demand_cross_validation(spark, made_up, k=2, trees=8, depth=9).collect()})
+    assert {f: (r.n_train, r.n_test) for f, r in rows.items() if f >= 0} == {0: (156, 152), 1: (308, 152)}
+    assert math.isclose(rows[-1].rmse, (rows[0].rmse + rows[1].rmse) / 2) and rows[1].r2 > 0.8
+    assert found < 90
