@@ -41,3 +41,11 @@ def test_cross_validation_takes_few_passes(spark, made_up):
     assert {f: (r.n_train, r.n_test) for f, r in rows.items() if f >= 0} == {0: (156, 152), 1: (308, 152)}
     assert math.isclose(rows[-1].rmse, (rows[0].rmse + rows[1].rmse) / 2) and rows[1].r2 > 0.8
     assert found < 90
+
+
+def test_forecast_job_reports_importances(spark, made_up, caplog):
+    with caplog.at_level(logging.INFO, "kiln.plans.demand"):
+        (row,) = demand.demand_forecast_job(spark, made_up, models=("random_forest",)).collect()
+    kind, found = next(r.args for r in caplog.records if "importances" in r.msg)
+    assert kind == row.model == "random_forest" and {f for f, _ in found} == set(demand.FEATURES)
+    assert math.isclose(sum(v for _, v in found), 1) and (row.n_train, row.n_test) == (280, 180)
