@@ -49,3 +49,11 @@ def test_forecast_job_reports_importances(spark, made_up, caplog):
     kind, found = next(r.args for r in caplog.records if "importances" in r.msg)
     assert kind == row.model == "random_forest" and {f for f, _ in found} == set(demand.FEATURES)
     assert math.isclose(sum(v for _, v in found), 1) and (row.n_train, row.n_test) == (280, 180)
+
+
+def test_forecasts_do_not_see_later_sales(spark, made_up, tmp_path):
+    later = "if(date > date'2023-06-19', 7, units_sold)"
+    spark.read.parquet(f"{made_up}/demand_daily.parquet").selectExpr("* except (units_sold)", f"{later} as units_sold").write.parquet(f"{tmp_path}/demand_daily.parquet")
+    seen = [{(r.series_id, r.date): (r.horizon, r.forecast) for r in demand.forecast_demand_horizon(spark, root, rounds=4, depth=3, rate=0.5).collect()} for root in (made_up, str(tmp_path))]
+    assert len(seen[0]) == 180 and max(h for h, _ in seen[0].values()) == 90
+    assert seen[0].keys() == seen[1].keys() and all(seen[1][k] == pytest.approx(v) for k, v in seen[0].items())
