@@ -57,3 +57,9 @@ def test_forecasts_do_not_see_later_sales(spark, made_up, tmp_path):
     seen = [{(r.series_id, r.date): (r.horizon, r.forecast) for r in demand.forecast_demand_horizon(spark, root, rounds=4, depth=3, rate=0.5).collect()} for root in (made_up, str(tmp_path))]
     assert len(seen[0]) == 180 and max(h for h, _ in seen[0].values()) == 90
     assert seen[0].keys() == seen[1].keys() and all(seen[1][k] == pytest.approx(v) for k, v in seen[0].items())
+
+
+def test_importances_name_all_features(spark, made_up):
+    rows = demand.demand_feature_importance(spark, made_up).collect()
+    assert [r.rank for r in rows] == list(range(1, 15)) and {r.feature for r in rows} == set(demand.FEATURES)
+    assert math.isclose(sum(r.importance for r in rows), 1) and rows[0].importance >= rows[-1].importance >= 0
