@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -241,14 +243,17 @@ def fold_rows(member: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
 
 def demand_cross_validation(spark: SparkSession, root: str, k: int = 5, trees: int = 100,
                             depth: int = 10) -> DataFrame:
-    """Refit the forest on each expanding fold; per-fold errors, their mean (-1) and std (-2)."""
+    """Refit the forest on each expanding fold, all side by side; per-fold errors, their mean (-1) and std (-2)."""
     member = stored(spark, fold_frames(spark, root, k), "demand_folds")
-    rows = []
-    for f in range(k):
-        train, test = fold_rows(member, f)
+
+    def score(fold: int) -> tuple:
+        train, test = fold_rows(member, fold)
         with binned(train) as data:
             m = _evaluate(_fit("random_forest", data, trees, depth), test)
-        rows.append((f, data.n, m["n"], m["mae"], m["rmse"], m["r2"]))
+        return fold, data.n, m["n"], m["mae"], m["rmse"], m["r2"]
+
+    with ThreadPoolExecutor(k) as pool:
+        rows = list(pool.map(inheritable_thread_target(spark)(score), range(k)))
     scores = spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, mae double, rmse double, r2 double")
     return fold_summary(scores, "fold", ["mae", "rmse", "r2"], ["n_train", "n_test"])
 

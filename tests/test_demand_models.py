@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 import math
+import threading
 
 import pytest
 
@@ -43,6 +44,12 @@ def test_cross_validation_takes_few_passes(spark, made_up):
     assert found < 90
 
 
+def test_folds_are_fitted_side_by_side(spark, made_up, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=120), demand._fit
+    monkeypatch.setattr(demand, "_fit", lambda *a: both.wait() in (0, 1) and fit(*a))
+    assert demand.demand_cross_validation(spark, made_up, k=2, trees=2, depth=3).count() == 4
+
+
 def test_forecast_job_reports_importances(spark, made_up, caplog):
     with caplog.at_level(logging.INFO, "kiln.plans.demand"):
         (row,) = demand.demand_forecast_job(spark, made_up, models=("random_forest",)).collect()
