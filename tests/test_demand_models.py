@@ -50,6 +50,11 @@ def test_folds_are_fitted_side_by_side(spark, made_up, monkeypatch):
     assert demand.demand_cross_validation(spark, made_up, k=2, trees=2, depth=3).count() == 4
 
 
+def test_forecast_job_boosts_few_rows_in_few_jobs(spark, made_up):
+    rows, found = jobs(spark, "forecast", lambda: demand.demand_forecast_job(spark, made_up, models=("boosting",)).collect())
+    assert [r.model for r in rows] == ["boosting"] and rows[0].r2 > 0.8 and found < 200
+
+
 def test_forecast_job_reports_importances(spark, made_up, caplog):
     with caplog.at_level(logging.INFO, "kiln.plans.demand"):
         (row,) = demand.demand_forecast_job(spark, made_up, models=("random_forest",)).collect()
