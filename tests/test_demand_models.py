@@ -71,6 +71,11 @@ def test_forecasts_do_not_see_later_sales(spark, made_up, tmp_path):
     assert seen[0].keys() == seen[1].keys() and all(seen[1][k] == pytest.approx(v) for k, v in seen[0].items())
 
 
+def test_forecasts_of_few_rows_take_few_jobs(spark, made_up):
+    rows, found = jobs(spark, "horizon", lambda: demand.forecast_demand_horizon(spark, made_up, rounds=60, depth=4).count())
+    assert rows == 180 and found < 100
+
+
 def test_importances_name_all_features(spark, made_up):
     rows = demand.demand_feature_importance(spark, made_up).collect()
     assert [r.rank for r in rows] == list(range(1, 15)) and {r.feature for r in rows} == set(demand.FEATURES)
