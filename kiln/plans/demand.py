@@ -110,7 +110,7 @@ def demand_expanding_folds(spark: SparkSession, root: str, k: int = 5) -> DataFr
 
 def _impute(train: DataFrame, *frames: DataFrame) -> list[DataFrame]:
     """Fill feature nulls with training medians (fitted on ``train`` only)."""
-    prep = pp.fit_preprocessing(train, FEATURES, [])
+    prep = pp.fit_medians(train, FEATURES)
     return [f.select(*[c for c in f.columns if c not in FEATURES],
                      *[pp.imputed(prep, c).alias(c) for c in FEATURES]) for f in (train, *frames)]
 
@@ -144,27 +144,43 @@ def binned(train: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[Bin
         data.blocks.unpersist()
 
 
-def holdout_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    data = stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS).where(F.col(TARGET).isNotNull()), "demand_holdout")
+def holdout_features(spark: SparkSession, root: str) -> DataFrame:
+    """The stored feature table, each row with its side of the holdout in ``split``."""
+    return stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS), "demand_holdout")
+
+
+def holdout_sides(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows with a target, nulls filled with training medians."""
+    data = features.where(F.col(TARGET).isNotNull())
     return tuple(_impute(data.where("split = 'train'"), data.where("split = 'test'")))
 
 
+def holdout_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return holdout_sides(holdout_features(spark, root))
+
+
 def demand_forecast_job(spark: SparkSession, root: str, models=("random_forest", "boosting")) -> DataFrame:
     """Fit tree ensembles on every series' training days; metrics per model on the last 90 days.
 
     Logs feature importances of each model and the expanding-window
-    cross-validation scores of the forest.
+    cross-validation scores of the forest, which is validated while the models
+    are fitted: all of them start from the same stored features.
     """
-    train, test = holdout_frames(spark, root)
-    results = []
-    with binned(train) as data:
-        for kind in models:
-            trees = _fit(kind, data)
-            m = _evaluate(trees, test)
-            log.info("%s importances: %s", kind, sorted(zip(FEATURES, trees.importance, strict=True), key=lambda t: -t[1])[:20])
-            results.append((kind, data.n, m["n"], m["mae"], m["rmse"], m["r2"], m["mape"], m["n_mape_skipped"]))
-    cv = demand_cross_validation(spark, root).where("fold < 0").collect()
-    log.info("forest cross-validation: %s", [r.asDict() for r in cv])
+    features, results = holdout_features(spark, root), []
+
+    def validate() -> list[Row]:
+        return cross_validate(features.drop("split")).where("fold < 0").collect()
+
+    with ThreadPoolExecutor(1) as pool:
+        scores = pool.submit(inheritable_thread_target(spark)(validate))
+        train, test = holdout_sides(features)
+        with binned(train) as data:
+            for kind in models:
+                trees = _fit(kind, data)
+                m = _evaluate(trees, test)
+                log.info("%s importances: %s", kind, sorted(zip(FEATURES, trees.importance, strict=True), key=lambda t: -t[1])[:20])
+                results.append((kind, data.n, m["n"], m["mae"], m["rmse"], m["r2"], m["mape"], m["n_mape_skipped"]))
+        log.info("forest cross-validation: %s", [r.asDict() for r in scores.result()])
     return spark.createDataFrame(results, "model string, n_train bigint, n_test bigint, mae double, rmse double, "
                                           "r2 double, mape double, n_mape_skipped bigint")
 
@@ -177,9 +193,9 @@ def forecast_demand_horizon(spark: SparkSession, root: str, rounds: int = 200, d
     forecasts, gap days included. Calendar, weather, campaign and price of a day
     count as known. Logs the error per horizon day.
     """
-    data = stored(spark, temporal_holdout(feature_table(spark, root), DATE, KEYS, HOLDOUT_DAYS), "demand_holdout")
+    data = holdout_features(spark, root)
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    prep = pp.fit_preprocessing(train.where(F.col(TARGET).isNotNull()), FEATURES, [])
+    prep = pp.fit_medians(train.where(F.col(TARGET).isNotNull()), FEATURES)
     filled = lambda df, cols: df.select(*[c for c in df.columns if c not in cols], *[pp.imputed(prep, c).alias(c) for c in cols])
     with binned(filled(train, FEATURES)) as rows:
         trees = fit_boosted(rows, rounds, depth, rate)[0]
@@ -230,9 +246,9 @@ def demand_feature_importance(spark: SparkSession, root: str, top: int = 20) ->
                                  "rank int, feature string, importance double")
 
 
-def fold_frames(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Every row tagged with its role in each expanding fold, pooled over series."""
-    return expanding_fold_membership(feature_table(spark, root).where(F.col(TARGET).isNotNull()), DATE, KEYS, k)
+def fold_frames(features: DataFrame, k: int = 5) -> DataFrame:
+    """Every row with a target, tagged with its role in each expanding fold, pooled over series."""
+    return expanding_fold_membership(features.where(F.col(TARGET).isNotNull()), DATE, KEYS, k)
 
 
 def fold_rows(member: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
@@ -244,7 +260,13 @@ def fold_rows(member: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
 def demand_cross_validation(spark: SparkSession, root: str, k: int = 5, trees: int = 100,
                             depth: int = 10) -> DataFrame:
     """Refit the forest on each expanding fold, all side by side; per-fold errors, their mean (-1) and std (-2)."""
-    member = stored(spark, fold_frames(spark, root, k), "demand_folds")
+    return cross_validate(feature_table(spark, root), k, trees, depth)
+
+
+def cross_validate(features: DataFrame, k: int = 5, trees: int = 100, depth: int = 10) -> DataFrame:
+    """The forest's errors on the expanding folds of a feature table."""
+    spark = features.sparkSession
+    member = stored(spark, fold_frames(features, k), "demand_folds")
 
     def score(fold: int) -> tuple:
         train, test = fold_rows(member, fold)
@@ -278,7 +300,7 @@ def grid_search_demand(spark: SparkSession, root: str, depths=(5, 10, 15), sizes
     of that depth, and its first trees are a smaller forest. It is fitted once
     per fold, and every grid point is scored on all test rows.
     """
-    member = stored(spark, fold_frames(spark, root, k), "demand_folds")
+    member = stored(spark, fold_frames(feature_table(spark, root), k), "demand_folds")
     grid, errors = [(d, t) for d in depths for t in sizes], []
     for f in range(k):
         train, test = fold_rows(member, f)

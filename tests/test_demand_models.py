@@ -55,6 +55,13 @@ def test_forecast_job_boosts_few_rows_in_few_jobs(spark, made_up):
     assert [r.model for r in rows] == ["boosting"] and rows[0].r2 > 0.8 and found < 200
 
 
+def test_forecast_job_validates_beside_the_models_on_the_same_features(spark, made_up, monkeypatch):
+    all_fits, fit, features, made = threading.Barrier(6, timeout=120), demand._fit, demand.feature_table, []
+    monkeypatch.setattr(demand, "_fit", lambda kind, data, *a: all_fits.wait() < 6 and fit(kind, data, 2, 3))
+    monkeypatch.setattr(demand, "feature_table", lambda *a: made.append(a) or features(*a))
+    assert demand.demand_forecast_job(spark, made_up, models=("random_forest",)).count() == 1 and len(made) == 1
+
+
 def test_forecast_job_reports_importances(spark, made_up, caplog):
     with caplog.at_level(logging.INFO, "kiln.plans.demand"):
         (row,) = demand.demand_forecast_job(spark, made_up, models=("random_forest",)).collect()
